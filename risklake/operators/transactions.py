@@ -68,3 +68,13 @@ def silver_transactions(card_records: DataFrame) -> DataFrame:
     """
     parsed = parse_card_payloads(card_records).where(F.col("transaction_id").isNotNull())
     return with_silver_columns(valid_transactions(earliest_arrival(parsed)))
+
+
+def deduplicated_payload_text(card_records: DataFrame) -> DataFrame:
+    """The 14 fields as text for each transaction id's earliest arrival, before validation.
+
+    NULL ids form one group, as in the Silver deduplication, and keep its earliest row.
+    """
+    text = card_payload_text(card_records)
+    first = earliest_arrival(text)
+    return first.withColumn("event_date", event_date_from_text(F.col("event_ts")))
