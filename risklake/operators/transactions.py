@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from risklake.functions.payload import (ARRIVAL_ORDER, CARD_TOPIC, TRANSACTION_COLUMNS,
                                         event_date_from_text, parse_transaction,
                                         transaction_text)
+from risklake.functions.privacy import mask_personal_fields
 from risklake.functions.risk import risk_band
+from risklake.operators.gold import rate_bps
 from risklake.operators.dedup import keep_first
 
 SILVER_COLUMNS = TRANSACTION_COLUMNS + ("event_date", "risk_band", "customer_id_hash")
@@ -78,3 +80,31 @@ def deduplicated_payload_text(card_records: DataFrame) -> DataFrame:
     text = card_payload_text(card_records)
     first = earliest_arrival(text)
     return first.withColumn("event_date", event_date_from_text(F.col("event_ts")))
+
+
+def silver_transactions_from_text(rows: DataFrame, order: list, salt: str) -> DataFrame:
+    """The file-path Silver: first-seen deduplication in file order, text risk band, no validation.
+
+    ``rows`` hold the 14 fields as text (a missing value is empty text).  Rows with an empty
+    transaction id are dropped; the first row per id in ``order`` is kept; amounts and signal
+    counts are read as numbers (empty as 0) only to derive the band, and all fields stay text.
+    """
+    text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TRANSACTION_COLUMNS], *order)
+    kept = keep_first(text.where(F.col("transaction_id") != ""), ["transaction_id"], order)
+    amount = F.when(F.col("amount") == "", F.lit(0.0)).otherwise(F.col("amount").try_cast("double"))
+    signals = F.when(F.col("risk_signal_count") == "", F.lit(0)).otherwise(
+        F.col("risk_signal_count").try_cast("int"))
+    banded = kept.select(*TRANSACTION_COLUMNS, risk_band(amount, signals).alias("risk_band"))
+    return mask_personal_fields(banded, salt)
+
+
+def daily_totals_from_text(silver_text: DataFrame) -> DataFrame:
+    """Per business date (the first ten characters of event_ts): rows, amount, high-risk rows, rate."""
+    amount = F.when(F.col("amount") == "", F.lit(0)).otherwise(F.col("amount").try_cast("decimal(38,10)"))
+    agg = silver_text.groupBy(F.substring("event_ts", 1, 10).alias("business_date")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(amount).alias("_amount"),
+        F.count_if(F.col("risk_band") == "high").alias("high_risk_transactions"))
+    return agg.select("business_date", "transactions",
+                      F.round("_amount", 2).cast("decimal(22,2)").alias("amount"), "high_risk_transactions",
+                      rate_bps(F.col("high_risk_transactions"), F.col("transactions"))
+                      .cast("decimal(10,2)").alias("risk_rate_bps"))
