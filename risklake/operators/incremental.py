@@ -20,8 +20,7 @@ from risklake.sources.tables import write_table
 
 
 def first_copies(card_records: DataFrame) -> DataFrame:
-    parsed = parse_card_payloads(card_records).where(F.col("transaction_id").isNotNull())
-    return earliest_arrival(parsed)
+    return earliest_arrival(parse_card_payloads(card_records))
 
 
 def build_silver(card_records: DataFrame, silver_path: str, keys_path: str) -> None:

@@ -46,10 +46,15 @@ def earliest_arrival(parsed: DataFrame, key: str = "transaction_id") -> DataFram
 
 
 def valid_transactions(parsed: DataFrame) -> DataFrame:
-    """Both ids present and a non-negative amount; empty strings and amount 0 pass."""
-    return parsed.where(F.col("transaction_id").isNotNull()
-                        & F.col("customer_id").isNotNull()
-                        & (F.col("amount") >= 0))
+    """Both ids present and a non-negative amount; empty strings and amount 0 pass.
+
+    The test is one predicate (not three conjuncts) on purpose: a conjunct on the
+    deduplication key alone would be pushed below the window and into the scan, where the
+    optimizer would inline the JSON parser a second time.
+    """
+    valid = F.coalesce(F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull()
+                       & (F.col("amount") >= 0), F.lit(False))
+    return parsed.where(valid)
 
 
 def with_silver_columns(df: DataFrame) -> DataFrame:
@@ -65,10 +70,11 @@ def with_silver_columns(df: DataFrame) -> DataFrame:
 def silver_transactions(card_records: DataFrame) -> DataFrame:
     """Card topic records to Silver rows, one per surviving transaction id.
 
-    Rows with a NULL transaction id can never pass validation, so they are dropped before
-    the deduplication shuffle rather than after it.
+    Each payload is parsed once.  Rows with a NULL transaction id form a single group in
+    the deduplication, which the partial group limit cuts to one row per input partition
+    before the shuffle, and validation then drops it.
     """
-    parsed = parse_card_payloads(card_records).where(F.col("transaction_id").isNotNull())
+    parsed = parse_card_payloads(card_records)
     return with_silver_columns(valid_transactions(earliest_arrival(parsed)))
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risklake.operators.transactions import silver_transactions, topic_records
-from risklake.session import read_input, use_utc
+from risklake.session import read_input, spread, use_utc
 
 
 def card_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The card topic's records from the landed event table."""
     use_utc(spark)
-    return topic_records(read_input(spark, source_dir, "card_events"))
+    return spread(topic_records(read_input(spark, source_dir, "card_events")))
 
 
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,9 +20,15 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_transactions(card_records(spark, source_dir))
 
 
+# Input tables large enough that their parsing or tokenising should use every core.
+HEAVY_TABLES = ("card_events", "documents")
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One raw input table; a heavy table read by too few tasks is spread first."""
     use_utc(spark)
-    return read_input(spark, source_dir, name)
+    df = read_input(spark, source_dir, name)
+    return spread(df) if name in HEAVY_TABLES else df
 
 
 def as_of_date(as_of: str) -> F.Column:
