@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from risklake.functions.payload import utc_date
-from risklake.operators.fraud import score_transactions
+from risklake.operators.fraud import with_fraud_score
 from risklake.operators.marts import LOSS_AVOIDED_PER_HIGH_RISK
 
 
@@ -110,9 +110,7 @@ def fraud_weekday_trend(alerts: DataFrame, silver: DataFrame, as_of: str) -> Dat
 
 def merchant_risk_kpis(silver: DataFrame, as_of: str) -> DataFrame:
     """Per merchant category of the current week: mean fraud score, volume change and rank."""
-    scored = silver.select("transaction_id", "event_date", "merchant_category").join(
-        score_transactions(silver).select("transaction_id", "fraud_score"), "transaction_id")
-    weeks = week_flags(scored, "event_date", as_of)
+    weeks = week_flags(with_fraud_score(silver), "event_date", as_of)
     agg = weeks.groupBy("merchant_category").agg(
         F.count_if(F.col("_current")).alias("cur"),
         F.count_if(~F.col("_current")).alias("prior"),
@@ -127,9 +125,7 @@ def merchant_risk_kpis(silver: DataFrame, as_of: str) -> DataFrame:
 
 def regional_risk_kpis(silver: DataFrame, chargebacks: DataFrame, as_of: str) -> DataFrame:
     """Per region of the current week: mean fraud score and chargeback change."""
-    scored = silver.select("transaction_id", "event_date", "region").join(
-        score_transactions(silver).select("transaction_id", "fraud_score"), "transaction_id")
-    cur = scored.where(in_current(F.col("event_date"), as_of)).groupBy("region").agg(
+    cur = with_fraud_score(silver).where(in_current(F.col("event_date"), as_of)).groupBy("region").agg(
         F.round(F.avg("fraud_score") * 100).cast("int").alias("risk_score"))
     cb = (chargebacks.dropDuplicates(["chargeback_id"])
           .select("transaction_id", utc_date(F.col("event_ts")).alias("_date"))

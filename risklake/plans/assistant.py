@@ -11,8 +11,8 @@ from risklake.operators import reports as R
 from risklake.operators import retrieval as T
 from risklake.operators.marts import PIPELINE_SLA_PERCENT, insert_if_absent
 from risklake.operators.quality import scorecards
-from risklake.operators.transactions import deduplicated_payload_text, silver_transactions
-from risklake.plans.common import card_records, table
+from risklake.operators.transactions import deduplicated_payload_text
+from risklake.plans.common import card_records, stored_silver, table
 from risklake.plans.governance import chat_requests
 from risklake.plans.marts import executive_risk_mart
 from risklake.session import output_path
@@ -88,14 +88,14 @@ def document_search_top_k(spark: SparkSession, source_dir: str, k: int = 4) -> D
     return best.select(F.col("query_id").alias("item_id"), "rank", "doc_id", F.round("score", 4).alias("score"))
 
 
-def metric_documents(card: DataFrame, alerts: DataFrame, merchants: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def metric_documents(silver: DataFrame, card: DataFrame, alerts: DataFrame, merchants: DataFrame,
+                     as_of: str = AS_OF) -> DataFrame:
     """Gold KPIs rendered as sentences, each tagged with the dataset it cites.
 
     Fraud, volume and quality facts come from the seven days ending at ``as_of``; there is one
     sentence per merchant category of the merchant risk KPIs.  ``seq`` is the insertion order.
     """
     spark = card.sparkSession
-    silver = silver_transactions(card)
     empty_cb = spark.createDataFrame([], "transaction_id string")
     kpi = K.executive_kpis_7d(silver, alerts, empty_cb, merchants, as_of)
     quality = scorecards(deduplicated_payload_text(card), ["event_date"]).where(
@@ -128,15 +128,17 @@ def metric_documents(card: DataFrame, alerts: DataFrame, merchants: DataFrame, a
 
 
 def _corpus(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metric_documents(card_records(spark, source_dir), table(spark, source_dir, "fraud_alerts"),
-                            table(spark, source_dir, "merchants"))
+    """The metric corpus, computed from a stored Silver and itself stored (it is read several times)."""
+    docs = metric_documents(stored_silver(spark, source_dir), card_records(spark, source_dir),
+                            table(spark, source_dir, "fraud_alerts"), table(spark, source_dir, "merchants"))
+    path = output_path(spark, "metric_context_docs")
+    write_table(docs, path)
+    return read_table(spark, path).select("doc_id", "dataset", "text", "seq")
 
 
 def metric_context_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The assistant's retrieval corpus: cited metric sentences, stored as a table."""
-    path = output_path(spark, "metric_context_docs")
-    write_table(_corpus(spark, source_dir), path)
-    return read_table(spark, path).select("doc_id", "dataset", "text", "seq")
+    return _corpus(spark, source_dir)
 
 
 def approved_context_filter(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risklake.operators.transactions import silver_transactions, topic_records
-from risklake.session import read_input, spread, use_utc
+from risklake.session import output_path, read_input, spread, use_utc
+from risklake.sources.silver import write_silver
 
 
 def card_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,6 +25,15 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
 HEAVY_TABLES = ("card_events", "documents")
 
 
+def stored_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver built once and stored; for jobs that read Silver more than once.
+
+    Reading the stored table cuts the lineage, so later branches do not parse the raw
+    payloads again.
+    """
+    return write_silver(silver(spark, source_dir), output_path(spark, "silver_card_transactions"))
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw input table; a heavy table read by too few tasks is spread first."""
     use_utc(spark)

@@ -9,8 +9,7 @@ from risklake.functions.payload import utc_date
 from risklake.operators import governance as G
 from risklake.operators.assistant import route_topic
 from risklake.operators.marts import insert_if_absent
-from risklake.operators.transactions import silver_transactions
-from risklake.plans.common import card_records, table
+from risklake.plans.common import card_records, stored_silver, table
 from risklake.session import output_path
 from risklake.sources.tables import read_table, write_table
 
@@ -109,7 +108,7 @@ def retention_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
     """Kept and expired rows per dataset; the kept rows are written as the tables' new versions."""
     card = card_records(spark, source_dir)
     bronze = card.withColumn("date", utc_date(F.col("timestamp")))
-    silver = silver_transactions(card)
+    silver = stored_silver(spark, source_dir)
     alerts = table(spark, source_dir, "fraud_alerts").withColumn("alert_date", utc_date(F.col("event_ts")))
     sets = [("bronze.card_transactions_raw", bronze, "date"),
             ("silver.card_transactions", silver, "event_date"),

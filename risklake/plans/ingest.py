@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risklake.functions.payload import TRANSACTION_SCHEMA
+from risklake.sources.silver import write_silver
 from risklake.operators.dedup import dedup_by_key as drop_repeated_keys
-from risklake.operators.transactions import (SILVER_COLUMNS, earliest_arrival,
-                                             parse_card_payloads, valid_transactions)
+from risklake.operators.transactions import earliest_arrival, parse_card_payloads, valid_transactions
 from risklake.plans.common import card_records, silver
 from risklake.session import output_path
-from risklake.sources.tables import read_table, write_table
 
 # Reference SQL (DuckDB) for the typed payload fields: a field of the wrong JSON type,
 # a missing field or broken JSON is NULL.
@@ -108,22 +106,6 @@ def valid_transaction_filter(spark: SparkSession, source_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "transaction_id", "customer_id", "amount")
 
 
-def write_silver(silver_df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Silver table partitioned by event_date and read it back."""
-    write_table(silver_df, path, ["event_date"], spread_by=["transaction_id"])
-    spark = silver_df.sparkSession
-    return read_silver(spark, path)
-
-
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Silver as stored; columns added by later writes are merged in."""
-    stored = read_table(spark, path, merge_schema=True)
-    extra = [c for c in stored.columns if c not in SILVER_COLUMNS]
-    typed = [F.col(c).cast(TRANSACTION_SCHEMA[c].dataType).alias(c) if c in TRANSACTION_SCHEMA.names
-             else F.col(c) for c in SILVER_COLUMNS]
-    return stored.select(*typed, *extra).withColumn("event_date", F.col("event_date").cast("date"))
-
-
 def silver_card_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze card payloads to the Silver table, written partitioned by event_date."""
     return write_silver(silver(spark, source_dir), output_path(spark, "silver_card_transactions"))

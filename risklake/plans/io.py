@@ -11,7 +11,8 @@ from risklake.operators.fraud import score_transactions
 from risklake.operators.incremental import build_silver, refresh_silver
 from risklake.operators.transactions import parse_card_payloads
 from risklake.plans.common import card_records, silver, table
-from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL, read_silver, write_silver
+from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
+from risklake.sources.silver import read_silver, write_silver
 from risklake.session import output_path
 from risklake.sources.files import event_envelopes, export_csv_batches, export_json_lines, publish_envelopes
 from risklake.sources.landing import load_metrics as table_load_metrics

@@ -9,10 +9,9 @@ from risklake.operators import kpis as K
 from risklake.operators.gold import gold_fraud_kpis as aggregate_fraud_kpis
 from risklake.operators.governance import LAYER_RETENTION_DAYS
 from risklake.functions.payload import utc_date
-from risklake.plans.common import card_records, silver, table
+from risklake.plans.common import card_records, silver, stored_silver, table
 from risklake.plans.fraud import FRAUD_SCORING_SQL
 from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
-from risklake.operators.transactions import silver_transactions
 
 AS_OF = "2026-06-30"
 _S = f"({SILVER_CARD_TRANSACTIONS_SQL})"
@@ -106,7 +105,7 @@ def merchant_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF)
 
 def regional_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Per region: mean fraud score and chargeback change."""
-    return K.regional_risk_kpis(silver(spark, source_dir), table(spark, source_dir, "chargebacks"), as_of)
+    return K.regional_risk_kpis(stored_silver(spark, source_dir), table(spark, source_dir, "chargebacks"), as_of)
 
 
 def chargeback_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def behavior_changes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
 def layer_stats(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Per layer: seven-day records, distinct date partitions and retention days."""
     card = card_records(spark, source_dir)
-    s = silver_transactions(card)
+    s = stored_silver(spark, source_dir)
     g = aggregate_fraud_kpis(s)
 
     def stats(layer: str, df: DataFrame, d) -> DataFrame:
