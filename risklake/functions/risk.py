@@ -87,8 +87,8 @@ PLACEHOLDER_SEGMENTS = ("Prime Reserve", "Everyday Plus", "Credit Starter", "Sma
 
 def code_point_checksum(text: Column) -> Column:
     """Sum of the Unicode code points of a text, modulo 100 (0 for an empty text)."""
-    chars = F.split(text, "(?!$)")  # one element per code point; an empty text gives ['']
-    points = F.transform(F.filter(chars, lambda c: c != ""), lambda c: F.ascii(c).cast("long"))
+    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)  # one element per code point
+    points = F.transform(chars, lambda c: F.ascii(c).cast("long"))
     return F.pmod(F.aggregate(points, F.lit(0).cast("long"), lambda acc, x: acc + x), F.lit(100))
 
 
