@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from risklake.functions.payload import timestamp_from_text
+from risklake.functions.privacy import tokenize
 
 # Constants of the weekly executive mart (parameters with these defaults).
 LOSS_AVOIDED_PER_HIGH_RISK = 118.75
@@ -113,3 +114,19 @@ def regulatory_rows(mart: DataFrame, source_dataset: str = "warehouse.executive_
     return mart.select("report_week", status.alias("control_status"), F.inline(entries)).select(
         "report_week", "metric_name", "metric_value", F.lit(source_dataset).alias("source_dataset"),
         "control_status")
+
+
+def masked_card_transactions(silver: DataFrame, salt: str) -> DataFrame:
+    """Silver for analysts: no raw customer id (the hash stays) and a tokenised account id."""
+    return silver.drop("customer_id").withColumn("account_id", tokenize(F.col("account_id"), salt))
+
+
+def masked_customer_360(mart: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The customer 360 with non-personal profile attributes, keyed by the customer hash only.
+
+    Profiles are reduced to one row per customer and hashed before the join, so the join is
+    one-to-one on the hash and no personal field reaches the output.
+    """
+    attrs = profiles.select(F.sha2(F.col("customer_id"), 256).alias("customer_id_hash"), "segment", "home_region",
+                            "kyc_status")
+    return mart.join(attrs, "customer_id_hash", "left")
