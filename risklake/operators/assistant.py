@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from risklake.operators.retrieval import cosine_scores, term_counts, top_k, vector_norms
+from risklake.operators.retrieval import cosine_scores, term_counts, top_k
 
 # Keywords tested on the lower-cased question in this priority, with the dataset each routes to.
 TOPIC_ROUTES = (
@@ -50,11 +50,8 @@ def governed_answers(requests: DataFrame, docs: DataFrame, k: int = 3) -> DataFr
     q = requests.select("request_id", "question")
     length_ok = F.length("question").between(MIN_QUESTION_CHARS, MAX_QUESTION_CHARS)
     distinct_q = q.where(length_ok).select("question").distinct()
-    d_post = term_counts(docs, "seq", "text")
-    d_norm = vector_norms(docs, d_post, "seq")
-    q_post = term_counts(distinct_q, "question", "question")
-    q_norm = vector_norms(distinct_q, q_post, "question")
-    hits = top_k(cosine_scores(q_post, q_norm, d_post, d_norm), k, tie_col="doc_id")
+    hits = top_k(cosine_scores(term_counts(distinct_q, "question", "question"), term_counts(docs, "seq", "text")),
+                 k, tie_col="doc_id")
     hit_docs = hits.join(docs.select(F.col("seq").alias("doc_id"), "text", "dataset"), "doc_id")
     per_q = hit_docs.groupBy(F.col("query_id").alias("question")).agg(
         F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_ranked"),

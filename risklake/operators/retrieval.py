@@ -4,6 +4,11 @@ Documents and queries are tables.  Postings ``(id, token, tf)`` are built once a
 scores come from an equi-join of query and document postings on the token, so only pairs
 that share a token are ever formed.  There is no inverse document frequency: a score is the
 cosine of raw term counts.
+
+Documents are hash-partitioned by id once, before tokenising.  Counting tokens per document,
+the norms and the per-pair sums all group by keys that start with the document id, so none of
+them shuffles again; the query postings are broadcast when a row count shows they are small,
+which also keeps a word found in most documents from landing in one task.
 """
 
 from __future__ import annotations
@@ -17,10 +22,19 @@ from risklake.functions.text import tokens
 POSTINGS_SCHEMA = "doc_id {id_type}, token string, tf bigint"
 
 
+# Query postings up to this many rows are broadcast to the document side.
+BROADCAST_QUERY_POSTINGS_ROWS = 2_000_000
+
+
 def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per (id, token) with its number of occurrences; empty or NULL text gives none."""
-    return (docs.select(F.col(id_col).alias("doc_id"), F.explode(tokens(F.col(text_col))).alias("token"))
-                .groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf")))
+    """One row per (id, token) with its number of occurrences; empty or NULL text gives none.
+
+    The documents are clustered by id first, so the count per (id, token) needs no second
+    shuffle of the (larger) token stream.
+    """
+    by_id = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")).repartition("doc_id")
+    return (by_id.select("doc_id", F.explode(tokens(F.col("_text"))).alias("token"))
+                 .groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def vector_norms(docs: DataFrame, postings: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -51,22 +65,32 @@ def load_index(spark: SparkSession, path: str, id_type: str = "bigint") -> tuple
         return postings, norms
 
 
-def cosine_scores(q_postings: DataFrame, q_norms: DataFrame, d_postings: DataFrame,
-                  d_norms: DataFrame) -> DataFrame:
+def with_norms(postings: DataFrame) -> DataFrame:
+    """Postings with their document's norm, from a window over the document's own rows.
+
+    Postings from ``term_counts`` are already partitioned by document id, so the window only
+    sorts within partitions and the token stream is produced once.
+    """
+    return postings.withColumn("norm", F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy("doc_id"))))
+
+
+def cosine_scores(q_postings: DataFrame, d_postings: DataFrame) -> DataFrame:
     """Cosine of raw counts for every (query, document) pair sharing at least one token.
 
-    The join on token is left to the planner: AQE broadcasts the query postings when they
-    are small and otherwise splits hot tokens (a word in most documents) as skewed
-    partitions.  Partial aggregation then sums each pair's products.
+    When the query postings are within ``BROADCAST_QUERY_POSTINGS_ROWS`` (checked by a count)
+    they are broadcast, and the pair sums aggregate in place on the document partitions.
+    Beyond that bound the join shuffles on the token, and AQE splits hot tokens as skewed
+    partitions.
     """
-    q = q_postings.select(F.col("doc_id").alias("query_id"), "token", F.col("tf").alias("qtf"))
-    d = d_postings.select("doc_id", "token", F.col("tf").alias("dtf"))
-    dots = q.join(d, "token").groupBy("query_id", "doc_id").agg(
-        F.sum(F.col("qtf") * F.col("dtf")).alias("dot"))
-    qn = q_norms.select(F.col("doc_id").alias("query_id"), F.col("norm").alias("qnorm"))
-    dn = d_norms.select("doc_id", F.col("norm").alias("dnorm"))
-    return (dots.join(qn, "query_id").join(dn, "doc_id")
-                .select("query_id", "doc_id", (F.col("dot") / (F.col("qnorm") * F.col("dnorm"))).alias("score")))
+    q = with_norms(q_postings).select(F.col("doc_id").alias("query_id"), "token", F.col("tf").alias("qtf"),
+                                      F.col("norm").alias("qnorm"))
+    if q.count() <= BROADCAST_QUERY_POSTINGS_ROWS:
+        q = F.broadcast(q)
+    d = with_norms(d_postings).select("doc_id", "token", F.col("tf").alias("dtf"), F.col("norm").alias("dnorm"))
+    dots = d.join(q, "token").groupBy("doc_id", "query_id").agg(
+        F.sum(F.col("qtf") * F.col("dtf")).alias("dot"), F.max("dnorm").alias("dnorm"),
+        F.max("qnorm").alias("qnorm"))
+    return dots.select("query_id", "doc_id", (F.col("dot") / (F.col("qnorm") * F.col("dnorm"))).alias("score"))
 
 
 def top_k(scores: DataFrame, k: int, tie_col: str = "doc_id") -> DataFrame:

@@ -15,7 +15,7 @@ from risklake.operators.transactions import deduplicated_payload_text
 from risklake.plans.common import card_records, stored_silver, table
 from risklake.plans.governance import chat_requests
 from risklake.plans.marts import executive_risk_mart
-from risklake.session import output_path
+from risklake.session import output_path, read_input
 from risklake.sources.tables import read_table, write_table
 
 AS_OF = "2026-06-30"
@@ -69,12 +69,9 @@ def term_postings_index(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _benchmark_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    docs = table(spark, source_dir, "documents")
-    queries = table(spark, source_dir, "benchmark")
-    d_post = T.term_counts(docs)
-    q_post = T.term_counts(queries, "item_id")
-    return T.cosine_scores(q_post, T.vector_norms(queries, q_post, "item_id"), d_post,
-                           T.vector_norms(docs, d_post))
+    docs = read_input(spark, source_dir, "documents")
+    queries = read_input(spark, source_dir, "benchmark")
+    return T.cosine_scores(T.term_counts(queries, "item_id"), T.term_counts(docs))
 
 
 def document_cosine_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_transactions(card_records(spark, source_dir))
 
 
-# Input tables large enough that their parsing or tokenising should use every core.
-HEAVY_TABLES = ("card_events", "documents")
+# Input tables large enough that parsing them should use every core.
+HEAVY_TABLES = ("card_events",)
 
 
 def stored_silver(spark: SparkSession, source_dir: str) -> DataFrame:

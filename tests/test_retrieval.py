@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from risklake.operators.assistant import governed_answers
 from risklake.operators.reports import check_numbers
-from risklake.operators.retrieval import cosine_scores, load_index, save_index, term_counts, top_k, vector_norms
+from risklake.operators.retrieval import cosine_scores, load_index, save_index, term_counts, top_k
 
 DOCS = [(1, "Fraud rate is 12 bps and fraud loss is low."), (2, "The volume of the week."),
         (3, "Éclair _x_ FRAUD fraud"), (4, ""), (5, None), (6, "the the the week")]
@@ -28,8 +28,7 @@ def brute(q: str, d: str) -> float:
 def test_cosine_and_top_k_match_brute_force(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     qs = spark.createDataFrame(QUERIES, "doc_id long, text string")
-    dp, qp = term_counts(docs), term_counts(qs)
-    scores = cosine_scores(qp, vector_norms(qs, qp), dp, vector_norms(docs, dp))
+    scores = cosine_scores(term_counts(qs), term_counts(docs))
     got = {(r.query_id, r.doc_id): r.score for r in scores.collect()}
     want = {(q, d): brute(qt, dt) for q, qt in QUERIES for d, dt in DOCS if brute(qt, dt) > 0}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
