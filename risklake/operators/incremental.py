@@ -27,8 +27,7 @@ def build_silver(card_records: DataFrame, silver_path: str, keys_path: str) -> N
     """Full build of Silver and its first-seen keys."""
     first = first_copies(card_records)
     write_table(first.select("transaction_id", *ARRIVAL_ORDER), keys_path)
-    write_table(with_silver_columns(valid_transactions(first)), silver_path, ["event_date"],
-                spread_by=["transaction_id"])
+    write_table(with_silver_columns(valid_transactions(first)), silver_path, ["event_date"])
 
 
 def refresh_silver(spark: SparkSession, new_records: DataFrame, silver_path: str, keys_path: str) -> DataFrame:
@@ -39,6 +38,6 @@ def refresh_silver(spark: SparkSession, new_records: DataFrame, silver_path: str
     fresh.write.mode("overwrite").parquet(staged)  # cut lineage: both writes below use these rows
     fresh = spark.read.parquet(staged)
     rows = with_silver_columns(valid_transactions(fresh))
-    write_table(rows, silver_path, ["event_date"], mode="append", spread_by=["transaction_id"])
+    write_table(rows, silver_path, ["event_date"], mode="append")
     write_table(fresh.select("transaction_id", *ARRIVAL_ORDER), keys_path, mode="append")
     return rows

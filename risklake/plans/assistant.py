@@ -12,7 +12,7 @@ from risklake.operators import retrieval as T
 from risklake.operators.marts import PIPELINE_SLA_PERCENT, insert_if_absent
 from risklake.operators.quality import scorecards
 from risklake.operators.transactions import deduplicated_payload_text
-from risklake.plans.common import card_records, stored_silver, table
+from risklake.plans.common import card_records, silver, table
 from risklake.plans.governance import chat_requests
 from risklake.plans.marts import executive_risk_mart
 from risklake.session import output_path, read_input
@@ -125,8 +125,11 @@ def metric_documents(silver: DataFrame, card: DataFrame, alerts: DataFrame, merc
 
 
 def _corpus(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The metric corpus, computed from a stored Silver and itself stored (it is read several times)."""
-    docs = metric_documents(stored_silver(spark, source_dir), card_records(spark, source_dir),
+    """The metric corpus, stored because the search reads it several times.
+
+    Both uses of Silver sit in one plan, so Spark reuses their deduplication exchange.
+    """
+    docs = metric_documents(silver(spark, source_dir), card_records(spark, source_dir),
                             table(spark, source_dir, "fraud_alerts"), table(spark, source_dir, "merchants"))
     path = output_path(spark, "metric_context_docs")
     write_table(docs, path)

@@ -60,7 +60,7 @@ def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver joined to fraud alerts with features and label, overwritten by event_date."""
     feats = fraud_features(silver(spark, source_dir), table(spark, source_dir, "fraud_alerts"))
     path = output_path(spark, "fraud_features")
-    write_table(feats, path, ["event_date"], spread_by=["transaction_id"])
+    write_table(feats, path, ["event_date"])
     return read_table(spark, path).select(*feats.columns).withColumn(
         "event_date", F.col("event_date").cast("date"))
 

@@ -17,7 +17,7 @@ SILVER_SCHEMA = T.StructType(TRANSACTION_SCHEMA.fields + [
 
 def write_silver(silver_df: DataFrame, path: str) -> DataFrame:
     """Overwrite the Silver table partitioned by event_date and read it back."""
-    write_table(silver_df, path, ["event_date"], spread_by=["transaction_id"])
+    write_table(silver_df, path, ["event_date"])
     spark = silver_df.sparkSession
     return read_silver(spark, path)
 

@@ -5,30 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Session setting: how many files each table partition is spread over on write.
-FILES_PER_PARTITION_CONF = "risklake.write.filesPerPartition"
-
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), *,
-                mode: str = "overwrite", fmt: str = "parquet",
-                spread_by: Sequence[str] = (), dynamic: bool = False) -> None:
+                mode: str = "overwrite", fmt: str = "parquet", dynamic: bool = False) -> None:
     """Write a table, partitioned by ``partition_by``.
 
-    Rows are first clustered by the partition columns so each partition gets few files.  A
-    large partition (one date of a big table) is spread over ``risklake.write.filesPerPartition``
-    writer tasks by a hash of ``spread_by``, so no single task writes a whole date.
+    Rows are rebalanced on the partition columns first: AQE then sizes the writer tasks from
+    the measured data, merging small partitions and splitting a large one (one date of a big
+    table) over several tasks, so each partition gets a few files of sensible size.
     ``dynamic`` replaces only the partitions present in ``df``.
     """
-    spark = df.sparkSession
-    writer_df = df
-    if partition_by:
-        spread = int(spark.conf.get(FILES_PER_PARTITION_CONF, "1"))
-        cols = [F.col(c) for c in partition_by]
-        if spread > 1 and spread_by:
-            cols.append(F.pmod(F.xxhash64(*spread_by), F.lit(spread)))
-        writer_df = df.repartition(*cols)
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode).format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
