@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from risklake.functions.payload import utc_date
 from risklake.operators import governance as G
-from risklake.operators.assistant import route_topic
+from risklake.operators.assistant import TOPIC_ROUTES, route_topic
 from risklake.operators.marts import insert_if_absent
 from risklake.plans.common import card_records, stored_silver, table
+from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
 from risklake.session import output_path
 from risklake.sources.tables import read_table, write_table
 
@@ -66,6 +67,31 @@ FROM job_runs
 """
 
 
+RETENTION_EXPIRY_SQL = f"""
+SELECT 'bronze.card_transactions_raw' AS dataset, 730 AS retention_days,
+  count(*) FILTER (WHERE d IS NULL OR d >= DATE '{AS_OF}' - 730) AS kept_rows,
+  count(*) FILTER (WHERE d < DATE '{AS_OF}' - 730) AS expired_rows
+FROM (SELECT CAST("timestamp" AS DATE) AS d FROM card_events WHERE topic = 'card.transactions.raw')
+UNION ALL
+SELECT 'silver.card_transactions', 365, count(*) FILTER (WHERE event_date IS NULL OR event_date >= DATE '{AS_OF}' - 365),
+  count(*) FILTER (WHERE event_date < DATE '{AS_OF}' - 365) FROM ({SILVER_CARD_TRANSACTIONS_SQL})
+UNION ALL
+SELECT 'bronze.fraud_alerts_raw', 730, count(*) FILTER (WHERE d IS NULL OR d >= DATE '{AS_OF}' - 730),
+  count(*) FILTER (WHERE d < DATE '{AS_OF}' - 730) FROM (SELECT CAST(event_ts AS DATE) AS d FROM fraud_alerts)
+"""
+
+ROLE_ACCESS_FILTER_SQL = f"""
+WITH r AS (SELECT request_id, role, CASE {" ".join(f"WHEN contains(lower(question), '{k}') THEN '{d}'"
+                                                    for k, d in TOPIC_ROUTES)} END AS dataset
+           FROM assistant_requests WHERE request_type = 'chat'),
+g AS (SELECT * FROM (VALUES {", ".join(f"('{role}', '{ds}')" for role, dss in G.ROLE_GRANTS.items() for ds in dss)})
+      AS t(role, dataset))
+SELECT request_id, role, dataset,
+  EXISTS (SELECT 1 FROM g WHERE g.role = r.role AND g.dataset = r.dataset) AS allowed
+FROM r
+"""
+
+
 def audit_event_log(spark: SparkSession, source_dir: str, audit_path: str | None = None) -> DataFrame:
     """Append job runs to the audit log, skipping event ids already present; export JSON Lines."""
     events = G.audit_events_from_runs(table(spark, source_dir, "job_runs"))

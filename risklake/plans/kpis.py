@@ -86,6 +86,68 @@ FROM w
 """
 
 
+_SCORED = f"(SELECT s.*, f.fraud_score FROM {_S} s JOIN ({FRAUD_SCORING_SQL}) f USING (transaction_id))"
+_DAY_CUR = f"BETWEEN DATE '{AS_OF}' - 6 AND DATE '{AS_OF}'"
+_DAY_PRIOR = f"BETWEEN DATE '{AS_OF}' - 13 AND DATE '{AS_OF}' - 7"
+
+
+def _pct_sql(cur: str, prior: str) -> str:
+    return f"CASE WHEN {prior} <> 0 THEN round(100.0 * ({cur} - {prior}) / {prior}, 2) END"
+
+
+REGIONAL_RISK_KPIS_SQL = f"""
+WITH cur AS (SELECT region, CAST(round(100 * avg(fraud_score)) AS INTEGER) AS risk_score
+             FROM {_SCORED} WHERE {_CUR} GROUP BY region),
+cb AS (SELECT s.region, CAST(c.event_ts AS DATE) AS d
+       FROM (SELECT DISTINCT ON (chargeback_id) * FROM chargebacks) c JOIN {_S} s USING (transaction_id)),
+w AS (SELECT region, count(*) FILTER (WHERE d {_DAY_CUR}) AS c, count(*) FILTER (WHERE d {_DAY_PRIOR}) AS p
+      FROM cb GROUP BY region)
+SELECT cur.region, risk_score, {_pct_sql("coalesce(c, 0)", "coalesce(p, 0)")} AS chargeback_delta_pct
+FROM cur LEFT JOIN w USING (region)
+"""
+
+FRAUD_WEEKDAY_TREND_SQL = f"""
+WITH a AS (SELECT DISTINCT * FROM fraud_alerts WHERE CAST(event_ts AS DATE) {_DAY_CUR}),
+d AS (SELECT CAST(event_ts AS DATE) AS dt, count(*) AS alerts,
+             count(*) FILTER (WHERE case_status = 'confirmed') AS confirmed FROM a GROUP BY 1),
+l AS (SELECT dt, sum(s.amount) AS loss
+      FROM (SELECT DISTINCT CAST(event_ts AS DATE) AS dt, transaction_id FROM a WHERE case_status = 'confirmed') x
+      JOIN {_S} s USING (transaction_id) GROUP BY dt)
+SELECT strftime(d.dt, '%a') AS day, alerts, confirmed, coalesce(loss, 0.0) AS loss_avoided
+FROM d LEFT JOIN l USING (dt)
+"""
+
+BEHAVIOR_CHANGES_SQL = f"""
+WITH s AS (SELECT
+    sum(amount) FILTER (WHERE channel = 'mobile_wallet' AND {_CUR}) AS w_c,
+    sum(amount) FILTER (WHERE channel = 'mobile_wallet' AND {_PRIOR}) AS w_p,
+    count(*) FILTER (WHERE channel = 'atm' AND {_CUR}) AS a_c,
+    count(*) FILTER (WHERE channel = 'atm' AND {_PRIOR}) AS a_p FROM {_S}),
+lp AS (SELECT
+    count(*) FILTER (WHERE payment_channel = 'autopay' AND CAST(event_ts AS DATE) {_DAY_CUR})
+      / nullif(count(*) FILTER (WHERE CAST(event_ts AS DATE) {_DAY_CUR}), 0) AS p_c,
+    count(*) FILTER (WHERE payment_channel = 'autopay' AND CAST(event_ts AS DATE) {_DAY_PRIOR})
+      / nullif(count(*) FILTER (WHERE CAST(event_ts AS DATE) {_DAY_PRIOR}), 0) AS p_p FROM loan_payments),
+rw AS (SELECT sum(points_redeemed) FILTER (WHERE CAST(event_ts AS DATE) {_DAY_CUR}) AS r_c,
+              sum(points_redeemed) FILTER (WHERE CAST(event_ts AS DATE) {_DAY_PRIOR}) AS r_p FROM reward_events)
+SELECT 'mobile_wallet_spend' AS metric, {_pct_sql("coalesce(w_c, 0.0)", "coalesce(w_p, 0.0)")} AS change_pct FROM s
+UNION ALL SELECT 'atm_transactions', {_pct_sql("CAST(a_c AS DOUBLE)", "CAST(a_p AS DOUBLE)")} FROM s
+UNION ALL SELECT 'autopay_share', {_pct_sql("coalesce(p_c, 0.0)", "coalesce(p_p, 0.0)")} FROM lp
+UNION ALL SELECT 'points_redeemed', {_pct_sql("coalesce(CAST(r_c AS DOUBLE), 0.0)", "coalesce(CAST(r_p AS DOUBLE), 0.0)")} FROM rw
+"""
+
+LAYER_STATS_SQL = f"""
+SELECT 'bronze' AS layer, count(*) FILTER (WHERE CAST("timestamp" AS DATE) {_DAY_CUR}) AS records_7d,
+       count(DISTINCT CAST("timestamp" AS DATE)) AS partitions, 730 AS retention_days
+FROM card_events WHERE topic = 'card.transactions.raw'
+UNION ALL
+SELECT 'silver', count(*) FILTER (WHERE {_CUR}), count(DISTINCT event_date), 365 FROM {_S}
+UNION ALL
+SELECT 'gold', count(*) FILTER (WHERE {_CUR}), count(DISTINCT event_date), 2555
+FROM (SELECT DISTINCT event_date, region, merchant_category FROM {_S})
+"""
+
+
 def executive_kpis_7d(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """One row of seven-day executive KPIs."""
     return K.executive_kpis_7d(silver(spark, source_dir), table(spark, source_dir, "fraud_alerts"),
