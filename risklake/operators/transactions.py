@@ -1,6 +1,6 @@
 """Card transactions from Bronze payloads to Silver.
 
-The steps mirror the lakehouse contract: parse the payload, keep each transaction's
+The steps follow the Silver definition: parse the payload, keep each transaction's
 earliest arrival, validate, then add the event date, the risk band and the customer hash.
 Deduplication runs before validation, so an invalid first copy removes later valid ones.
 """

@@ -45,6 +45,7 @@ def test_fraud_score_band_and_reasons(spark):
 
 
 def test_masks_and_tokens(spark):
+    # made-up names, emails and phone numbers for the test
     df = spark.createDataFrame([("Ada Example", "a@x.org", "+1-555-201-1001"), (None, "abc@d@e", "123"),
                                 ("x", "none", None), ("y", "", "٠١٢٣٤")], "name string, email string, phone string")
     got = df.select(tokenize(F.col("name"), "demo-salt").alias("t"), mask_email(F.col("email")).alias("e"),
