@@ -13,6 +13,7 @@ which also keeps a word found in most documents from landing in one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ def load_index(spark: SparkSession, path: str, id_type: str = "bigint") -> tuple
     """Reload ``(postings, norms)``; a missing index loads as two empty tables."""
     try:
         return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/norms")
-    except Exception:  # nothing stored at that path yet
+    except AnalysisException:  # nothing stored at that path yet
         postings = spark.createDataFrame([], f"doc_id {id_type}, token string, tf bigint")
         norms = spark.createDataFrame([], f"doc_id {id_type}, terms bigint, norm double")
         return postings, norms

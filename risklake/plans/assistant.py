@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +156,7 @@ def _append_new(df: DataFrame, path: str, key: str) -> None:
     spark = df.sparkSession
     try:
         existing = read_table(spark, path)
-    except Exception:  # first append creates the table
+    except AnalysisException:  # first append creates the table
         existing = spark.createDataFrame([], df.schema)
     write_table(insert_if_absent(existing, df, [key]), path, mode="append")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def audit_event_log(spark: SparkSession, source_dir: str, audit_path: str | None
     path = audit_path or output_path(spark, "audit_events")
     try:
         existing = read_table(spark, path)
-    except Exception:  # no audit log yet
+    except AnalysisException:  # no audit log yet
         existing = spark.createDataFrame([], events.schema)
     write_table(insert_if_absent(existing, events, ["event_id"]), path, mode="append")
     log = read_table(spark, path)
