@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import spark_rows
+
 from risklake.operators.customers import apply_changes
 from risklake.operators.marts import (customer_360, insert_if_absent, regulatory_rows, upsert_by_key,
                                       weekly_rollup)
@@ -75,3 +77,19 @@ def test_regulatory_status(spark):
     assert got[("2026-06-08", "gold_quality_score")] == (98.0, "passed")
     assert got[("2026-06-15", "transaction_volume")] == (4.0, "review")
     assert got[("2026-06-22", "confirmed_fraud_rate_bps")] == (None, "failed")
+
+
+def test_reruns_change_nothing(spark, sf001, scratch):
+    from risklake.plans import governance, marts, quality
+
+    rows = marts.weekly_mart_rows(spark, sf001)
+    first = marts.upsert_weekly_mart(spark, rows, f"{scratch}/mart")
+    again = marts.upsert_weekly_mart(spark, rows, f"{scratch}/mart")
+    assert spark_rows(first) == spark_rows(again)
+    cards = quality.data_quality_scorecard_mart(spark, sf001, mart_path=f"{scratch}/cards")
+    assert spark_rows(quality.data_quality_scorecard_mart(spark, sf001, mart_path=f"{scratch}/cards")) == \
+        spark_rows(cards)
+    assert quality.data_quality_scorecard_mart(spark, sf001, "2026-06-29", f"{scratch}/cards").count() == 6
+    log = governance.audit_event_log(spark, sf001, f"{scratch}/audit")
+    log2 = governance.audit_event_log(spark, sf001, f"{scratch}/audit")
+    assert log2.count() == log.count() == log2.select("event_id").distinct().count()
