@@ -26,10 +26,12 @@ def start_landing(rows: DataFrame, table_path: str, checkpoint_path: str, partit
     """Start an append-only landing stream into a partitioned table.
 
     The file sink commits each micro-batch in its metadata log and the checkpoint records the
-    source offsets, so a restart resumes exactly where the last committed batch ended.
-    ``trigger_interval=None`` drains what is available and stops.
+    source offsets, so a restart resumes exactly where the last committed batch ended.  Each
+    micro-batch is clustered by the partition columns first, so a date gets one file per batch
+    rather than one per source partition, and a backlog spanning many dates is written by many
+    tasks.  ``trigger_interval=None`` drains what is available and stops.
     """
-    writer = (rows.writeStream.format(fmt).outputMode("append")
+    writer = (rows.repartition(*partition_by).writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .partitionBy(*partition_by))
     writer = writer.trigger(availableNow=True) if trigger_interval is None \
