@@ -11,7 +11,6 @@ the keys table, which AQE broadcasts when they fit.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from risklake.functions.payload import ARRIVAL_ORDER
 from risklake.operators.transactions import (earliest_arrival, parse_card_payloads, valid_transactions,

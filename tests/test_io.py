@@ -7,7 +7,6 @@ import decimal
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from helpers import spark_rows
 from risklake.sources import jdbc

@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from risklake.operators.assistant import governed_answers
 from risklake.operators.reports import check_numbers

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from risklake.operators.gold import gold_fraud_kpis
 from risklake.operators.transactions import (daily_totals_from_text, silver_transactions,
