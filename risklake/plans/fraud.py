@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risklake.operators.fraud import fraud_features, score_transactions, transaction_labels
-from risklake.plans.common import silver, table
+from risklake.plans.common import silver, stored_silver, table
 from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
 from risklake.session import output_path
 from risklake.sources.tables import read_table, write_table
@@ -142,7 +142,7 @@ def fraud_classifier_training(spark: SparkSession, source_dir: str,
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    s = silver(spark, source_dir)
+    s = stored_silver(spark, source_dir)  # read twice below: features and the model frame
     feats = fraud_features(s, table(spark, source_dir, "fraud_alerts"))
     frame = model_frame(s, feats).withColumn("label", F.col("label").cast("double"))
     base = output_path(spark, "fraud_classifier")
