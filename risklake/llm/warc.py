@@ -152,7 +152,7 @@ def parse_record(data: bytes, truncated: bool) -> tuple:
             len(block) if size is None else size, None if kind == "revisit" else block, truncated)
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int = 64 << 20) -> DataFrame:
     """All records under ``path``: ``RECORD_SCHEMA``, one row for each record.
 
     ``payload_digest`` and ``payload_bytes`` describe the full payload, also for revisits, which have
@@ -184,7 +184,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes).cast("bigint")))
     ranges = (files.select("path", "length", starts.alias("start"))
               .select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end")))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_SCHEMA)
+    # a set number of partitions, as the few bytes of this list would otherwise all go to one task
+    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(read, RECORD_SCHEMA)
 
 
 def open_store(path: str):
