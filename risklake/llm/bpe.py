@@ -51,7 +51,7 @@ class PieceEncoder:
     dictionaries are emptied when they hold ``MEMORY`` entries.
     """
 
-    MEMORY = 400_000
+    MEMORY = 250_000
 
     def __init__(self, ranks_path: str):
         import regex
