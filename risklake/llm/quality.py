@@ -151,7 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, max_unla
     sample = (ids.join(known, "doc_id").orderBy(by_hash, "doc_id").limit(max_labelled)
               .unionByName(ids.join(known, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
                            .orderBy(by_hash, "doc_id").limit(max_unlabelled)))
-    rows = features_of(docs.join(F.broadcast(sample), "doc_id"), F.col("quality").cast("int")).toPandas()
+    views = docs.select("doc_id", "text", *(c for c in METADATA if c in docs.columns))
+    rows = features_of(views.join(F.broadcast(sample), "doc_id"), F.col("quality").cast("int")).toPandas()
     if not len(rows):
         return QualityModel((), None)
     x = np.frombuffer(b"".join(sorted_features(rows)), dtype=np.float32).reshape(len(rows), -1)
