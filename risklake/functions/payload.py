@@ -43,6 +43,9 @@ TRANSACTION_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) f
 # Arrival order of a record on the topic: broker time, then partition and offset.
 ARRIVAL_ORDER = ("timestamp", "kafka_partition", "kafka_offset")
 
+# Only JSON as its standard defines it: no NaN or Infinity, no single quotes.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def parse_transaction(payload: Column) -> Column:
     """Typed struct of the 14 fields.
@@ -50,12 +53,12 @@ def parse_transaction(payload: Column) -> Column:
     A value of the wrong JSON type becomes NULL on its own (Spark keeps the other fields),
     broken JSON gives NULL everywhere, and extra fields are ignored.
     """
-    return F.from_json(payload, TRANSACTION_SCHEMA)
+    return F.from_json(payload, TRANSACTION_SCHEMA, STRICT_JSON)
 
 
 def transaction_text(payload: Column) -> Column:
     """The 14 fields as text: strings as stored, numbers and booleans as written."""
-    return F.from_json(payload, TRANSACTION_TEXT_SCHEMA)
+    return F.from_json(payload, TRANSACTION_TEXT_SCHEMA, STRICT_JSON)
 
 
 def event_date_from_text(event_ts: Column) -> Column:
@@ -64,8 +67,8 @@ def event_date_from_text(event_ts: Column) -> Column:
 
 
 def timestamp_from_text(event_ts: Column) -> Column:
-    """An ISO-8601 text read as a UTC timestamp; NULL when it is not one."""
-    return F.try_to_timestamp(event_ts)
+    """An ISO-8601 text read as a UTC timestamp; NULL when it is not one or has no date."""
+    return F.when(event_ts.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.try_to_timestamp(event_ts))
 
 
 def utc_date(ts: Column) -> Column:

@@ -26,8 +26,7 @@ APPROVED_AI_DATASETS = ("gold.fraud_daily_kpis", "gold.customer_360", "gold.data
 MIN_QUESTION_CHARS = 3
 MAX_QUESTION_CHARS = 800
 
-NO_TOPIC_ANSWER = ("I can only answer from governed Gold Layer metrics and approved metadata. "
-                   "This question requires an approved dataset that is not indexed yet.")
+NO_TOPIC_ANSWER = "No approved dataset covers this question, so it was not answered."
 
 
 def route_topic(question: Column) -> Column:
@@ -47,19 +46,19 @@ def governed_answers(requests: DataFrame, docs: DataFrame, k: int = 3) -> DataFr
     Identical questions are searched once: distinct question texts are scored against the
     document postings and the answers joined back to every request.
     """
-    q = requests.select("request_id", "question")
+    q = requests.select("request_id", "question", F.sha2("question", 256).alias("key"))
     length_ok = F.length("question").between(MIN_QUESTION_CHARS, MAX_QUESTION_CHARS)
-    distinct_q = q.where(length_ok).select("question").distinct()
-    hits = top_k(cosine_scores(term_counts(distinct_q, "question", "question"), term_counts(docs, "seq", "text")),
+    distinct_q = q.where(length_ok).select("key", "question").dropDuplicates(["key"])
+    hits = top_k(cosine_scores(term_counts(distinct_q, "key", "question"), term_counts(docs, "doc_id", "text")),
                  k, tie_col="doc_id")
-    hit_docs = hits.join(docs.select(F.col("seq").alias("doc_id"), "text", "dataset"), "doc_id")
-    per_q = hit_docs.groupBy(F.col("query_id").alias("question")).agg(
+    hit_docs = hits.join(docs.select("doc_id", "text", "dataset"), "doc_id")
+    per_q = hit_docs.groupBy(F.col("query_id").alias("key")).agg(
         F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_ranked"),
         F.array_sort(F.array_distinct(F.collect_list("dataset"))).alias("_cited"),
         F.count(F.lit(1)).alias("_n"))
-    answered = distinct_q.join(per_q, "question", "left")
+    answered = distinct_q.select("key").join(per_q, "key", "left")
     topic = route_topic(F.col("question"))
-    joined = q.join(answered, "question", "left").withColumn("_topic", topic)
+    joined = q.join(answered, "key", "left").withColumn("_topic", topic)
     n = F.coalesce(F.col("_n"), F.lit(0))
     rejected = ~F.coalesce(length_ok, F.lit(False))
     refused = F.col("_topic").isNull() | (n == 0)
@@ -78,7 +77,7 @@ def governed_answers(requests: DataFrame, docs: DataFrame, k: int = 3) -> DataFr
          .otherwise(F.col("_cited")).alias("citations"),
         F.when(rejected, F.lit(None).cast("string"))
          .when(F.col("_topic").isNull(), F.lit(NO_TOPIC_ANSWER))
-         .when(n == 0, F.concat(F.lit("The topic is governed, but no approved context was found for "),
+         .when(n == 0, F.concat(F.lit("Nothing in the approved documents matches this question about "),
                                 F.col("_topic"), F.lit(".")))
          .otherwise(F.array_join(F.transform("_ranked", lambda s: s["text"]), " ")).alias("answer"),
     )

@@ -4,18 +4,20 @@ Silver is stored partitioned by event_date beside a table of first-seen keys (ev
 transaction id ever seen with its earliest arrival, valid or not).  A refresh parses the new
 records, keeps each new id's earliest copy, drops ids already seen (earlier arrivals always
 win), validates the rest and appends them to their own event_date partitions; untouched
-partitions keep their files.  The new arrivals are the small side of the anti-join with
-the keys table, which AQE broadcasts when they fit.
+partitions keep their files.  The keys table is first reduced to the ids that arrived again; there
+the new ids are the side that Spark can broadcast, so the full history is not shuffled.  Rows that an
+interrupted refresh already wrote are found in their event dates and not written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from risklake.functions.payload import ARRIVAL_ORDER
 from risklake.operators.transactions import (earliest_arrival, parse_card_payloads, valid_transactions,
                                              with_silver_columns)
-from risklake.sources.tables import write_table
+from risklake.sources.tables import read_table, write_table
 
 
 def first_copies(card_records: DataFrame) -> DataFrame:
@@ -32,11 +34,17 @@ def build_silver(card_records: DataFrame, silver_path: str, keys_path: str) -> N
 def refresh_silver(spark: SparkSession, new_records: DataFrame, silver_path: str, keys_path: str) -> DataFrame:
     """Apply records that arrived after the last build; returns the new Silver rows."""
     seen = spark.read.parquet(keys_path).select("transaction_id")
-    fresh = first_copies(new_records).join(seen, "transaction_id", "left_anti")
+    arrived = first_copies(new_records)
+    again = seen.join(arrived.select("transaction_id"), "transaction_id", "left_semi")
+    fresh = arrived.join(again, "transaction_id", "left_anti")
     staged = f"{keys_path}.incoming"
     fresh.write.mode("overwrite").parquet(staged)  # cut lineage: both writes below use these rows
     fresh = spark.read.parquet(staged)
     rows = with_silver_columns(valid_transactions(fresh))
-    write_table(rows, silver_path, ["event_date"], mode="append")
+    dates = rows.select("event_date").distinct()
+    written = (read_table(spark, silver_path).withColumn("event_date", F.col("event_date").cast("date"))
+               .join(dates, "event_date", "left_semi").select("transaction_id"))
+    missing = rows.join(written.join(rows.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id", "left_anti")
+    write_table(missing.select(*rows.columns), silver_path, ["event_date"], mode="append")
     write_table(fresh.select("transaction_id", *ARRIVAL_ORDER), keys_path, mode="append")
     return rows

@@ -52,8 +52,7 @@ def executive_kpis_7d(silver: DataFrame, alerts: DataFrame, chargebacks: DataFra
                       loss_per_high_risk: float = LOSS_AVOIDED_PER_HIGH_RISK) -> DataFrame:
     """One row of seven-day KPIs.
 
-    Each flag is a join to a distinct key set: confirmed alerts and chargebacks grow with
-    the data (shuffle joins), the merchant list is a fixed reference table (broadcast).
+    Each flag is a join to a distinct key set; Spark broadcasts those that turn out small.
     """
     cur = silver.where(in_current(F.col("event_date"), as_of))
     confirmed = distinct_keys(alerts, "transaction_id", F.col("case_status") == "confirmed", "_confirmed")
@@ -62,7 +61,7 @@ def executive_kpis_7d(silver: DataFrame, alerts: DataFrame, chargebacks: DataFra
                                     F.col("onboarding_risk_tier") == "high", "_risky_merchant")
     flagged = (cur.join(confirmed, "transaction_id", "left")
                   .join(disputed, "transaction_id", "left")
-                  .join(F.broadcast(risky_merchants), "merchant_id", "left"))
+                  .join(risky_merchants, "merchant_id", "left"))
     agg = flagged.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("amount"),

@@ -7,8 +7,8 @@ cosine of raw term counts.
 
 Documents are hash-partitioned by id once, before tokenising.  Counting tokens per document,
 the norms and the per-pair sums all group by keys that start with the document id, so none of
-them shuffles again; the query postings are broadcast when a row count shows they are small,
-which also keeps a word found in most documents from landing in one task.
+them shuffles again.  Spark broadcasts the query postings when their measured size allows; beyond
+that it splits the partitions of words that most documents hold.
 """
 
 from __future__ import annotations
@@ -23,10 +23,6 @@ from risklake.functions.text import tokens
 POSTINGS_SCHEMA = "doc_id {id_type}, token string, tf bigint"
 
 
-# Query postings up to this many rows are broadcast to the document side.
-BROADCAST_QUERY_POSTINGS_ROWS = 2_000_000
-
-
 def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per (id, token) with its number of occurrences; empty or NULL text gives none.
 
@@ -76,17 +72,9 @@ def with_norms(postings: DataFrame) -> DataFrame:
 
 
 def cosine_scores(q_postings: DataFrame, d_postings: DataFrame) -> DataFrame:
-    """Cosine of raw counts for every (query, document) pair sharing at least one token.
-
-    When the query postings are within ``BROADCAST_QUERY_POSTINGS_ROWS`` (checked by a count)
-    they are broadcast, and the pair sums aggregate in place on the document partitions.
-    Beyond that bound the join shuffles on the token, and AQE splits hot tokens as skewed
-    partitions.
-    """
+    """Cosine of raw counts for every (query, document) pair sharing at least one token."""
     q = with_norms(q_postings).select(F.col("doc_id").alias("query_id"), "token", F.col("tf").alias("qtf"),
                                       F.col("norm").alias("qnorm"))
-    if q.count() <= BROADCAST_QUERY_POSTINGS_ROWS:
-        q = F.broadcast(q)
     d = with_norms(d_postings).select("doc_id", "token", F.col("tf").alias("dtf"), F.col("norm").alias("dnorm"))
     dots = d.join(q, "token").groupBy("doc_id", "query_id").agg(
         F.sum(F.col("qtf") * F.col("dtf")).alias("dot"), F.max("dnorm").alias("dnorm"),

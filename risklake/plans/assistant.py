@@ -100,26 +100,26 @@ def metric_documents(silver: DataFrame, card: DataFrame, alerts: DataFrame, merc
         K.in_current(F.col("event_date"), as_of)).agg(F.min("score").alias("q"))
     fraud = kpi.select(
         F.lit("gold.fraud_daily_kpis").alias("doc_id"), F.lit("gold.fraud_daily_kpis").alias("dataset"),
-        F.concat(F.lit("Fraud trend: confirmed fraud rate is "),
+        F.concat(F.lit("Confirmed fraud in the past week: "),
                  F.coalesce(F.col("confirmed_fraud_rate_bps").cast("string"), F.lit("n/a")),
-                 F.lit(" bps, loss avoided is $"), F.format_number("fraud_loss_avoided_7d", 2),
-                 F.lit(", and high-risk merchants total "), F.col("high_risk_merchants").cast("string"),
+                 F.lit(" per 10,000 transactions; prevented fraud loss in USD: "), F.format_number("fraud_loss_avoided_7d", 2),
+                 F.lit("; active merchants with a high risk tier: "), F.col("high_risk_merchants").cast("string"),
                  F.lit(".")).alias("text"), F.lit(1).alias("seq"))
     volume = kpi.select(
         F.lit("gold.transaction_volume_kpis").alias("doc_id"), F.lit("gold.transaction_volume_kpis").alias("dataset"),
-        F.concat(F.lit("Transaction volume for the last seven days is "),
-                 F.format_number("transaction_volume_7d", 0), F.lit("; authorized amount is $"),
+        F.concat(F.lit("Card transaction volume in the past week: "),
+                 F.format_number("transaction_volume_7d", 0), F.lit(" transactions, with a total amount in USD of "),
                  F.format_number("transaction_amount_7d", 2), F.lit(".")).alias("text"), F.lit(2).alias("seq"))
     qual = quality.select(
         F.lit("gold.data_quality_scorecards").alias("doc_id"), F.lit("gold.data_quality_scorecards").alias("dataset"),
-        F.concat(F.lit("Gold quality score is "), F.coalesce(F.col("q").cast("string"), F.lit("n/a")),
-                 F.lit(" and pipeline SLA is "), F.lit(f"{PIPELINE_SLA_PERCENT:.2f}"), F.lit("%.")).alias("text"),
+        F.concat(F.lit("Lowest daily data quality score in the past week: "), F.coalesce(F.col("q").cast("string"), F.lit("n/a")),
+                 F.lit("; share of pipeline runs within their SLA: "), F.lit(f"{PIPELINE_SLA_PERCENT:.2f}"), F.lit("%.")).alias("text"),
         F.lit(3).alias("seq"))
     cats = K.merchant_risk_kpis(silver, as_of).select(
         F.concat(F.lit("gold.merchant_risk_kpis::"), F.col("category")).alias("doc_id"),
         F.lit("gold.merchant_risk_kpis").alias("dataset"),
-        F.concat(F.lit("Merchant category "), F.col("category"), F.lit(" has risk score "),
-                 F.col("risk_score").cast("string"), F.lit(" and volume delta "),
+        F.concat(F.lit("Risk of merchants in "), F.col("category"), F.lit(": mean fraud score "),
+                 F.col("risk_score").cast("string"), F.lit(", weekly change in volume "),
                  F.coalesce(F.col("volume_delta_pct").cast("string"), F.lit("n/a")), F.lit("%.")).alias("text"),
         (F.lit(3) + F.col("rank")).alias("seq"))
     return fraud.unionByName(volume).unionByName(qual).unionByName(cats).withColumn("seq", F.col("seq").cast("long"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risklake.operators.transactions import silver_transactions, topic_records
-from risklake.session import output_path, read_input, spread, use_utc
+from risklake.session import output_path, read_input, use_utc
 from risklake.sources.silver import write_silver
 
 
 def card_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The card topic's records from the landed event table."""
     use_utc(spark)
-    return spread(topic_records(read_input(spark, source_dir, "card_events")))
+    return topic_records(read_input(spark, source_dir, "card_events"))
 
 
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,10 +21,6 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_transactions(card_records(spark, source_dir))
 
 
-# Input tables large enough that parsing them should use every core.
-HEAVY_TABLES = ("card_events",)
-
-
 def stored_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver built once and stored; for jobs that read Silver more than once.
 
@@ -35,10 +31,9 @@ def stored_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw input table; a heavy table read by too few tasks is spread first."""
+    """One raw input table."""
     use_utc(spark)
-    df = read_input(spark, source_dir, name)
-    return spread(df) if name in HEAVY_TABLES else df
+    return read_input(spark, source_dir, name)
 
 
 def as_of_date(as_of: str) -> F.Column:

@@ -66,10 +66,7 @@ def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Features of the trained classifier.
-MODEL_FEATURES = ("amount_log", "signals", "signals_implausible", "trust", "not_present", "risky_category",
-                  "rule_score")
-# Signal counts above this are data errors; they are capped and flagged.
-MAX_PLAUSIBLE_SIGNALS = 6
+MODEL_FEATURES = ("amount_log", "signals_log", "trust", "not_present", "risky_category", "rule_score")
 
 
 def model_frame(silver_df: DataFrame, features: DataFrame) -> DataFrame:
@@ -82,9 +79,7 @@ def model_frame(silver_df: DataFrame, features: DataFrame) -> DataFrame:
     frame = silver_df.select(
         "transaction_id", "event_date",
         F.log1p("amount").alias("amount_log"),
-        F.least(F.coalesce("risk_signal_count", F.lit(0)), F.lit(MAX_PLAUSIBLE_SIGNALS)).cast("double")
-        .alias("signals"),
-        F.when(F.col("risk_signal_count") > MAX_PLAUSIBLE_SIGNALS, 1.0).otherwise(0.0).alias("signals_implausible"),
+        F.log1p(F.greatest(F.coalesce("risk_signal_count", F.lit(0)), F.lit(0))).alias("signals_log"),
         F.coalesce("device_trust_score", F.lit(0.5)).alias("trust"),
         F.when(F.coalesce("card_present", F.lit(False)), 0.0).otherwise(1.0).alias("not_present"),
         F.when(F.col("merchant_category").isin(*HIGH_RISK_CATEGORIES), 1.0).otherwise(0.0)
@@ -94,79 +89,29 @@ def model_frame(silver_df: DataFrame, features: DataFrame) -> DataFrame:
     return frame.join(labels, "transaction_id", "left").fillna({"label": 0})
 
 
-# Candidate feature sets, simplest first.  The richer set is used only when it beats the
-# simpler one on the validation month by more than one standard error of the AUC.
-CANDIDATE_FEATURES = {
-    "rule_calibrated": ("rule_score",),
-    "all_features": MODEL_FEATURES,
-}
-
-
-def auc_standard_error(auc: float, positives: int, negatives: int) -> float:
-    """Hanley and McNeil's standard error of an area under the ROC curve."""
-    if positives == 0 or negatives == 0:
-        return float("inf")
-    q1 = auc / (2 - auc)
-    q2 = 2 * auc * auc / (1 + auc)
-    var = (auc * (1 - auc) + (positives - 1) * (q1 - auc * auc)
-           + (negatives - 1) * (q2 - auc * auc)) / (positives * negatives)
-    return max(var, 0.0) ** 0.5
-
+def fraud_classifier_training(spark: SparkSession, source_dir: str, train_before: str = "2026-06-01") -> DataFrame:
+    """Train a logistic fraud classifier on the confirmed-fraud label; score every transaction.
 
-def _logistic(features) -> "Pipeline":
+    Confirmed fraud is rare (well under one percent of transactions), so the model is a regularised
+    logistic regression.  It is fitted on the transactions before ``train_before``, saved, and its
+    probabilities are written beside it.  MLlib makes distributed passes over the stored frame.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.1,
-                           standardization=True),
-    ])
-
-
-def fraud_classifier_training(spark: SparkSession, source_dir: str,
-                              train_before: str = "2026-06-01", validate_from: str = "2026-05-01") -> DataFrame:
-    """Train a logistic fraud classifier on the confirmed-fraud label; score every transaction.
-
-    Confirmed fraud is rare (well under one percent of transactions) and weakly predictable,
-    so the model is a regularised logistic regression, and the feature set is chosen on a
-    validation month: each candidate is fitted on transactions before ``validate_from`` and
-    scored by area under the ROC curve on those up to ``train_before``.  By the one-standard-
-    error rule the richer feature set replaces the calibrated rule score only when its AUC is
-    higher by more than the AUC's standard error, so a small validation sample cannot pick a
-    model on noise.  The chosen set is refitted on everything before ``train_before``, saved,
-    and its probabilities are written beside it.
-    MLlib fits and evaluates with distributed passes over the stored training frame.
-    """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
     s = stored_silver(spark, source_dir)  # read twice below: features and the model frame
     feats = fraud_features(s, table(spark, source_dir, "fraud_alerts"))
-    frame = model_frame(s, feats).withColumn("label", F.col("label").cast("double"))
     base = output_path(spark, "fraud_classifier")
-    frame.write.mode("overwrite").parquet(f"{base}/frame")  # cut lineage before iterating
+    model_frame(s, feats).withColumn("label", F.col("label").cast("double")).write.parquet(f"{base}/frame")
     frame = spark.read.parquet(f"{base}/frame")
-    date = F.col("event_date")
-    fit_part = frame.where(date < F.lit(validate_from).cast("date"))
-    check_part = frame.where((date >= F.lit(validate_from).cast("date")) & (date < F.lit(train_before).cast("date")))
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    scores = {}
-    for name, cols in CANDIDATE_FEATURES.items():
-        model = _logistic(cols).fit(fit_part)
-        scores[name] = evaluator.evaluate(model.transform(check_part))
-    counts = check_part.agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n")).first()
-    positives = int(counts["pos"] or 0)
-    se = auc_standard_error(scores["rule_calibrated"], positives, int(counts["n"]) - positives)
-    best = "all_features" if scores["all_features"] > scores["rule_calibrated"] + se else "rule_calibrated"
-    model = _logistic(CANDIDATE_FEATURES[best]).fit(frame.where(date < F.lit(train_before).cast("date")))
-    model.write().overwrite().save(f"{base}/model")
-    spark.createDataFrame([(n, float(v), n == best) for n, v in scores.items()],
-                          "candidate string, validation_auc double, chosen boolean"
-                          ).write.mode("overwrite").json(f"{base}/selection")
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=0.1),
+    ]).fit(frame.where(F.col("event_date") < F.lit(train_before).cast("date")))
+    model.write().save(f"{base}/model")
     scored = model.transform(frame).select(
         "transaction_id", vector_to_array("probability")[1].alias("probability"))
-    scored.write.mode("overwrite").parquet(f"{base}/scores")
+    scored.write.parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")

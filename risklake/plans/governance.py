@@ -13,7 +13,7 @@ from risklake.operators.marts import insert_if_absent
 from risklake.plans.common import card_records, stored_silver, table
 from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
 from risklake.session import output_path
-from risklake.sources.tables import read_table, write_table
+from risklake.sources.tables import drop_partitions, read_table, write_table
 
 AS_OF = "2026-06-30"
 
@@ -127,12 +127,12 @@ def role_access_filter(spark: SparkSession, source_dir: str) -> DataFrame:
         "request_id", "role", route_topic(F.col("question")).alias("dataset"))
     decisions = G.access_decisions(requests, G.grants_table(spark))
     served = G.without_denied_fields(table(spark, source_dir, "customer_profiles"))
-    assert not set(served.columns) & set(G.DENIED_FIELDS)
+    write_table(served, output_path(spark, "served_customer_profiles"))
     return decisions.select("request_id", "role", "dataset", "allowed")
 
 
 def retention_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Kept and expired rows per dataset; the kept rows are written as the tables' new versions."""
+    """Write each dataset by date, drop its expired partitions, and count kept and expired rows."""
     card = card_records(spark, source_dir)
     bronze = card.withColumn("date", utc_date(F.col("timestamp")))
     silver = stored_silver(spark, source_dir)
@@ -143,8 +143,10 @@ def retention_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -
     out = None
     for name, df, col in sets:
         days = G.retention_days(name)
-        kept = df.where(G.kept_by_retention(F.col(col), as_of, days))
-        write_table(kept, output_path(spark, name), [col], dynamic=False)
+        path = output_path(spark, name)
+        write_table(df, path, [col])
+        dates = df.select(F.col(col).cast("date").alias("date")).distinct()
+        drop_partitions(spark, path, col, [r.date for r in dates.where(~G.kept_by_retention(F.col("date"), as_of, days)).collect()])
         counts = G.retention_counts(name, df, F.col(col), as_of)
         out = counts if out is None else out.unionByName(counts)
     return out

@@ -33,20 +33,6 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/risklake/{name}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster's cores.
-
-    A large table stored as one file with one row group is read by a single task; CPU-heavy
-    parsing after it would then run on one core.  Such a scan is redistributed round-robin
-    once.  A scan that already has enough partitions (any table of real size on a cluster)
-    is returned unchanged, so no shuffle is added there.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw input table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), *,
                 mode: str = "overwrite", fmt: str = "parquet", dynamic: bool = False) -> None:
     """Write a table, partitioned by ``partition_by``.
@@ -31,3 +32,11 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.load(path)
+
+
+def drop_partitions(spark: SparkSession, path: str, column: str, values: Sequence[object]) -> None:
+    """Remove partitions of a table.  Call this only for a table that the same run has written."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for value in values:
+        folder = hadoop.Path(f"{path}/{column}={value}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

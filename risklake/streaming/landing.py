@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from risklake.functions.payload import CARD_TOPIC, DECLARED_TOPICS, utc_date
 
 BRONZE_TRIGGER = "1 minute"
+#: Tasks, and so files, that share the writing of one partition in a micro-batch.
+WRITERS = 8
 
 
 def bronze_rows(records: DataFrame, topics: Sequence[str] = (CARD_TOPIC,), with_topic: bool = False) -> DataFrame:
@@ -22,16 +24,16 @@ def bronze_rows(records: DataFrame, topics: Sequence[str] = (CARD_TOPIC,), with_
 
 def start_landing(rows: DataFrame, table_path: str, checkpoint_path: str, partition_by: Sequence[str],
                   trigger_interval: str | None = BRONZE_TRIGGER, query_name: str | None = None,
-                  fmt: str = "parquet") -> StreamingQuery:
+                  fmt: str = "parquet", writers: int = WRITERS) -> StreamingQuery:
     """Start an append-only landing stream into a partitioned table.
 
     The file sink commits each micro-batch in its metadata log and the checkpoint records the
     source offsets, so a restart resumes exactly where the last committed batch ended.  Each
-    micro-batch is clustered by the partition columns first, so a date gets one file per batch
-    rather than one per source partition, and a backlog spanning many dates is written by many
-    tasks.  ``trigger_interval=None`` drains what is available and stops.
+    micro-batch is dealt by the partition columns and a hash of the record, so a date gets at
+    most ``writers`` files per batch and no single task writes a whole date.  ``trigger_interval=None`` drains what is available and stops.
     """
-    writer = (rows.repartition(*partition_by).writeStream.format(fmt).outputMode("append")
+    share = F.pmod(F.xxhash64("event_key", "event_payload"), F.lit(writers))
+    writer = (rows.repartition(*partition_by, share).writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .partitionBy(*partition_by))
     writer = writer.trigger(availableNow=True) if trigger_interval is None \

@@ -113,3 +113,14 @@ def test_topic_route_priority(spark):
     got = [r[0] for r in df.select(route_topic(F.col("q"))).collect()]
     assert got == ["gold.fraud_daily_kpis", "gold.transaction_volume_kpis", "gold.chargeback_kpis", None,
                    "warehouse.executive_risk_mart"]
+
+
+def test_payload_parser_takes_only_standard_json(spark):
+    from risklake.functions.payload import parse_transaction, timestamp_from_text
+
+    # payloads made up for the test, most of them deliberately broken
+    payloads = ['{"amount":"NaN"}', '{"amount":"Infinity"}', '{"amount":NaN}', "{'amount':1}", '{"amount":1.5}']
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    assert [r.a for r in rows.select(parse_transaction(rows.payload)["amount"].alias("a")).collect()] == [None] * 4 + [1.5]
+    times = spark.createDataFrame([("10:15:00",), ("2026-01-02T10:15:00Z",), (None,)], "t string")
+    assert [r.x is None for r in times.select(timestamp_from_text(times.t).alias("x")).collect()] == [True, False, True]

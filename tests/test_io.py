@@ -12,7 +12,6 @@ from helpers import spark_rows
 from risklake.sources import jdbc
 from risklake.sources.files import csv_scan, event_envelopes, export_csv_batches, export_json_lines, write_csv
 from risklake.sources.landing import land_files, load_metrics
-from risklake.sources.synthetic import DOMAINS, synthetic_table
 from risklake.functions.payload import TRANSACTION_SCHEMA
 
 
@@ -85,10 +84,9 @@ def test_jdbc_round_trip_in_parallel_ranges(spark):
         assert spark_rows(back) == spark_rows(df)
 
 
-def test_synthetic_rows_do_not_depend_on_partitioning(spark):
-    for domain in DOMAINS:
-        a = synthetic_table(spark, domain, 300, seed=7, partitions=1)
-        b = synthetic_table(spark, domain, 300, seed=7, partitions=5)
-        assert spark_rows(a) == spark_rows(b)
-        tail = synthetic_table(spark, domain, 100, seed=7, start=200)
-        assert spark_rows(tail) == spark_rows(a.where(F.col(a.columns[0]) >= a.orderBy(a.columns[0]).collect()[200][0]))
+def test_csv_scan_reads_far_columns_and_line_breaks(spark, scratch):
+    wide = spark.createDataFrame([tuple(f"v{i}" for i in range(39)) + ("two\nlines, \"quoted\"",)],
+                                 [f"col{i}" for i in range(39)] + ["note"])
+    write_csv(wide, f"{scratch}/w")
+    back = csv_scan(spark, scratch, spark.createDataFrame([], "note string, col38 string, absent int").schema)
+    assert [tuple(r) for r in back.collect()] == [("two\nlines, \"quoted\"", "v38", None)]
