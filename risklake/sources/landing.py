@@ -25,7 +25,7 @@ def land_files(spark: SparkSession, files_path: str, bronze_path: str,
     rows = (spark.read.format(fmt).schema(schema).load(files_path)
             .withColumn("source_file", F.col("_metadata.file_name")))
     write_table(rows, bronze_path, ["source_file"], mode="overwrite", dynamic=True)
-    return spark.read.parquet(bronze_path)
+    return spark.read.schema(rows.schema).parquet(bronze_path)  # else a name like 2026-01-01 reads as a date
 
 
 def load_metrics(spark: SparkSession, table_path: str, partition_col: str, operation: str) -> DataFrame:
