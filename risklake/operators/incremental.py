@@ -42,8 +42,9 @@ def refresh_silver(spark: SparkSession, new_records: DataFrame, silver_path: str
     fresh = spark.read.parquet(staged)
     rows = with_silver_columns(valid_transactions(fresh))
     dates = rows.select("event_date").distinct()
-    written = (read_table(spark, silver_path).withColumn("event_date", F.col("event_date").cast("date"))
-               .join(dates, "event_date", "left_semi").select("transaction_id"))
+    stored = read_table(spark, silver_path).withColumn("event_date", F.col("event_date").cast("date"))
+    written = (stored.join(dates, "event_date", "left_semi").select("transaction_id")
+               .unionByName(stored.where("event_date is null").select("transaction_id")))
     missing = rows.join(written.join(rows.select("transaction_id"), "transaction_id", "left_semi"), "transaction_id", "left_anti")
     write_table(missing.select(*rows.columns), silver_path, ["event_date"], mode="append")
     write_table(fresh.select("transaction_id", *ARRIVAL_ORDER), keys_path, mode="append")

@@ -179,14 +179,14 @@ def answer_chat_requests(spark: SparkSession, source_dir: str, audit_dir: str) -
     return answers
 
 
-def governed_chat_answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cited answers or refusals for every chat request, with audit rows appended."""
-    return answer_chat_requests(spark, source_dir, output_path(spark, "assistant_audit"))
+def governed_chat_answers(spark: SparkSession, source_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Cited answers or refusals for every chat request, with audit rows appended under ``audit_dir``."""
+    return answer_chat_requests(spark, source_dir, audit_dir or output_path(spark, "assistant_audit"))
 
 
-def answer_audit_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The answer-audit table after answering the chat requests."""
-    audit_dir = output_path(spark, "assistant_audit")
+def answer_audit_rows(spark: SparkSession, source_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """The answer-audit table after answering the chat requests; a lasting ``audit_dir`` keeps earlier rows."""
+    audit_dir = audit_dir or output_path(spark, "assistant_audit")
     answer_chat_requests(spark, source_dir, audit_dir)
     return read_table(spark, f"{audit_dir}/ai_answer_audit")
 

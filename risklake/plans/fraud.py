@@ -48,17 +48,17 @@ FROM ({SILVER_CARD_TRANSACTIONS_SQL}) s LEFT JOIN fraud_alerts a USING (transact
 """
 
 
-def fraud_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def fraud_scoring(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Score every Silver transaction and export the scores as JSON Lines."""
-    scores = score_transactions(silver(spark, source_dir))
+    scores = score_transactions(silver(spark, source_dir, silver_path))
     path = output_path(spark, "fraud_scores")
     scores.write.mode("overwrite").json(path)
     return spark.read.schema(scores.schema).json(path)
 
 
-def fraud_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def fraud_feature_table(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Silver joined to fraud alerts with features and label, overwritten by event_date."""
-    feats = fraud_features(silver(spark, source_dir), table(spark, source_dir, "fraud_alerts"))
+    feats = fraud_features(silver(spark, source_dir, silver_path), table(spark, source_dir, "fraud_alerts"))
     path = output_path(spark, "fraud_features")
     write_table(feats, path, ["event_date"])
     return read_table(spark, path).select(*feats.columns).withColumn(
@@ -89,7 +89,8 @@ def model_frame(silver_df: DataFrame, features: DataFrame) -> DataFrame:
     return frame.join(labels, "transaction_id", "left").fillna({"label": 0})
 
 
-def fraud_classifier_training(spark: SparkSession, source_dir: str, train_before: str = "2026-06-01") -> DataFrame:
+def fraud_classifier_training(spark: SparkSession, source_dir: str, train_before: str = "2026-06-01",
+                              silver_path: str | None = None) -> DataFrame:
     """Train a logistic fraud classifier on the confirmed-fraud label; score every transaction.
 
     Confirmed fraud is rare (well under one percent of transactions), so the model is a regularised
@@ -101,7 +102,7 @@ def fraud_classifier_training(spark: SparkSession, source_dir: str, train_before
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    s = stored_silver(spark, source_dir)  # read twice below: features and the model frame
+    s = stored_silver(spark, source_dir, silver_path)  # read twice below: features and the model frame
     feats = fraud_features(s, table(spark, source_dir, "fraud_alerts"))
     base = output_path(spark, "fraud_classifier")
     model_frame(s, feats).withColumn("label", F.col("label").cast("double")).write.parquet(f"{base}/frame")

@@ -31,9 +31,9 @@ FROM ({SILVER_CARD_TRANSACTIONS_SQL}) GROUP BY risk_band
 """
 
 
-def gold_fraud_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_fraud_kpis(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Silver to Gold fraud KPIs, overwritten partitioned by event_date."""
-    gold = aggregate_fraud_kpis(silver(spark, source_dir))
+    gold = aggregate_fraud_kpis(silver(spark, source_dir, silver_path))
     path = output_path(spark, "gold_fraud_kpis")
     write_table(gold, path, ["event_date"])
     stored = read_table(spark, path)
@@ -43,6 +43,6 @@ def gold_fraud_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
                          ).withColumn("event_date", F.col("event_date").cast("date"))
 
 
-def risk_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def risk_mix(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Shares of Silver transactions per risk band."""
-    return band_shares(silver(spark, source_dir))
+    return band_shares(silver(spark, source_dir, silver_path))

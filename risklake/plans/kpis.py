@@ -148,48 +148,54 @@ FROM (SELECT DISTINCT event_date, region, merchant_category FROM {_S})
 """
 
 
-def executive_kpis_7d(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def executive_kpis_7d(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                      silver_path: str | None = None) -> DataFrame:
     """One row of seven-day executive KPIs."""
-    return K.executive_kpis_7d(silver(spark, source_dir), table(spark, source_dir, "fraud_alerts"),
+    return K.executive_kpis_7d(silver(spark, source_dir, silver_path), table(spark, source_dir, "fraud_alerts"),
                                table(spark, source_dir, "chargebacks"), table(spark, source_dir, "merchants"),
                                as_of)
 
 
-def fraud_weekday_trend(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def fraud_weekday_trend(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                        silver_path: str | None = None) -> DataFrame:
     """Current-week fraud alerts by weekday."""
-    return K.fraud_weekday_trend(table(spark, source_dir, "fraud_alerts"), silver(spark, source_dir), as_of)
+    return K.fraud_weekday_trend(table(spark, source_dir, "fraud_alerts"), silver(spark, source_dir, silver_path), as_of)
 
 
-def merchant_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def merchant_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                       silver_path: str | None = None) -> DataFrame:
     """Per merchant category: mean fraud score, volume change and rank."""
-    return K.merchant_risk_kpis(silver(spark, source_dir), as_of)
+    return K.merchant_risk_kpis(silver(spark, source_dir, silver_path), as_of)
 
 
-def regional_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def regional_risk_kpis(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                       silver_path: str | None = None) -> DataFrame:
     """Per region: mean fraud score and chargeback change."""
-    return K.regional_risk_kpis(stored_silver(spark, source_dir), table(spark, source_dir, "chargebacks"), as_of)
+    return K.regional_risk_kpis(stored_silver(spark, source_dir, silver_path), table(spark, source_dir, "chargebacks"), as_of)
 
 
-def chargeback_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+def chargeback_spikes(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Daily chargebacks, amount and rate with spike flags."""
-    return K.chargeback_spikes(table(spark, source_dir, "chargebacks"), silver(spark, source_dir))
+    return K.chargeback_spikes(table(spark, source_dir, "chargebacks"), silver(spark, source_dir, silver_path))
 
 
-def transaction_volume_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_volume_kpis(spark: SparkSession, source_dir: str, silver_path: str | None = None) -> DataFrame:
     """Daily trailing seven-day volume and amount, with the week-over-week change."""
-    return K.transaction_volume_kpis(silver(spark, source_dir))
+    return K.transaction_volume_kpis(silver(spark, source_dir, silver_path))
 
 
-def behavior_changes(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def behavior_changes(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                     silver_path: str | None = None) -> DataFrame:
     """Week-over-week change of four customer behaviours."""
-    return K.behavior_changes(silver(spark, source_dir), table(spark, source_dir, "loan_payments"),
+    return K.behavior_changes(silver(spark, source_dir, silver_path), table(spark, source_dir, "loan_payments"),
                               table(spark, source_dir, "reward_events"), as_of)
 
 
-def layer_stats(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def layer_stats(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                silver_path: str | None = None) -> DataFrame:
     """Per layer: seven-day records, distinct date partitions and retention days."""
     card = card_records(spark, source_dir)
-    s = stored_silver(spark, source_dir)
+    s = stored_silver(spark, source_dir, silver_path)
     g = aggregate_fraud_kpis(s)
 
     def stats(layer: str, df: DataFrame, d) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from risklake.operators.gold import gold_fraud_kpis
 from risklake.operators.transactions import silver_transactions
-from risklake.streaming.landing import drain, land_card_topic
+from risklake.streaming.landing import drain, land_all_topics, land_card_topic
 from risklake.streaming.silver import start_silver_and_gold
 from risklake.streaming.sources import RECORD_SCHEMA, file_records
 
@@ -73,3 +74,19 @@ def test_bronze_landing_restart_lands_each_record_once(spark, scratch):
     want = recs.where(F.col("topic") == TOPIC).select("event_key", "event_payload", "timestamp",
                                                       F.to_date("timestamp").alias("date"))
     assert spark_rows(landed) == spark_rows(want)
+
+
+def test_all_declared_topics_land_and_one_date_has_several_writers(spark, scratch):
+    day = dt.datetime(2026, 6, 1)
+    rows = [(TOPIC, 0, n, f"T{n}", _payload(f"T{n}", "C", 1.0, 1), day) for n in range(200)]
+    rows += [("fraud.alerts.raw", 0, 0, "A1", "{}", day), ("unknown.topic", 0, 0, "U1", "{}", day)]
+    _deliver(spark.createDataFrame(rows, RECORD_SCHEMA), f"{scratch}/inbox", "part=1", F.lit(True))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few bytes would be merged into one task
+    try:
+        drain(land_all_topics(file_records(spark, f"{scratch}/inbox/*"), f"{scratch}/bronze", f"{scratch}/ckpt",
+                              trigger_interval=None))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    landed = spark.read.parquet(f"{scratch}/bronze")
+    assert {r.topic: r["count"] for r in landed.groupBy("topic").count().collect()} == {TOPIC: 200, "fraud.alerts.raw": 1}
+    assert len(glob.glob(f"{scratch}/bronze/topic={TOPIC}/date=2026-06-01/*.parquet")) > 1
