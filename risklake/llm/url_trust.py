@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-STEPS = 12
 #: Steps between two written copies of the scores, which cut the growing plan.
 STEPS_PER_COPY = 4
+#: The spread ends when no score has grown by more than this share of itself since the last copy.
+TOLERANCE = 1e-4
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -57,8 +58,10 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Scores of all hosts reached: ``side`` (``trust`` or ``distrust``), ``host``, ``score``.
 
     ``seeds`` has ``side``, ``host`` and ``score``; each side's seeds add up to 1.  Both sides advance
-    in one job a step, distrust on reversed links.  Contributions are added up in each task before
-    they are shuffled, so a host that everybody links to does not fill one task.
+    in one job, distrust on reversed links.  Contributions are added up in each task before they are
+    shuffled, so a host that everybody links to does not fill one task.  Scores only grow, and a host
+    that was just reached has grown by its whole score, so the spread goes on until every host that
+    can be reached has its score, however far from a seed it is.
     """
     both = reduce(DataFrame.unionByName, (
         links.select(F.lit(side).alias("side"), F.col(a).alias("host"), F.col(b).alias("to"), "links")
@@ -67,13 +70,17 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     edges = (both.join(out, ["side", "host"])
              .select("side", "host", "to", (DAMPING * F.col("links") / F.col("all_links")).alias("share")).checkpoint())
     start = seeds.select("side", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-    scores = seeds
-    for step in range(1, STEPS + 1):
-        passed = scores.join(edges, ["side", "host"]).select(
-            "side", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = passed.unionByName(start).groupBy("side", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_COPY == 0:
-            scores = scores.checkpoint()
+    scores, growing = start.checkpoint(), True
+    while growing:
+        copy = scores
+        for _ in range(STEPS_PER_COPY):
+            passed = scores.join(edges, ["side", "host"]).select(
+                "side", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            scores = passed.unionByName(start).groupBy("side", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        before = copy.withColumnRenamed("score", "before")
+        growing = not (scores.join(before, ["side", "host"], "left")
+                       .where(F.coalesce("before", F.lit(0.0)) < (1 - TOLERANCE) * F.col("score")).isEmpty())
     return scores
 
 

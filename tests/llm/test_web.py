@@ -48,6 +48,13 @@ def test_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), RULES).collect() == []
 
 
+def test_distrust_reaches_hosts_far_from_a_seed(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(20)] + [(20, "http://h20.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = url_trust.judge_urls(pages, [("h20.net/", "block")]).collect()
+    assert {r.verdict for r in found} == {"block"} and len(found) == 21
+
+
 def test_license_of_the_nearest_directory(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License.\nmore"), (2, "a/b/c.txt", "nothing"), (3, "a/b/d/LICENSE.md", "All rights reserved."),
             (4, "a/b/d/e.txt", None), (5, "a/b/d/f.txt", "x\n  licensed under the APACHE license, version 2.0\n"), (6, "z.txt", ""),
