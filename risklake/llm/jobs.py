@@ -8,12 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risklake.llm import (bpe, decontaminate, fingerprints, language, near_dedup, quality, token_counts,
-                          warc)
+from risklake.llm import (bpe, decontaminate, fingerprints, language, near_dedup, pieces, quality,
+                          token_counts, warc)
 from risklake.llm.shipping import ship_package
 from risklake.session import read_input, shared_dir
 
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -21,6 +22,11 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
 
 
+def pieces_path(folder: str | None = None) -> str:
+    """The SentencePiece model file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES)
+
+
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded bytes."""
     ship_package(spark)
@@ -31,6 +37,16 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.sha2(bpe.decode("ids", ranks_path()), 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece and decode it again: token count and digests of ids and text."""
+    ship_package(spark)
+    docs = read_input(spark, source_dir, "documents").select("doc_id", "text")
+    ids = docs.select("doc_id", pieces.encode("text", pieces_path()).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                      F.sha2(pieces.decode("ids", pieces_path()), 256).alias("decoded_sha256"))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability that each document is of good quality; ``good`` is null where there is no score."""
     ship_package(spark)
