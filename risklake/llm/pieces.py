@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from risklake.llm.bpe import list_array
 
 SPACE = "▁"  # stands for a space inside of pieces
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
+#: Spaces, then other characters, then letters; no piece goes on after these.
+WORDS = re.compile(rf"(?s)(?=.){SPACE}*(?:[^\w{SPACE}]|[\d_¹²³])*[^\W\d_¹²³]*").findall
 
 
 class PieceEncoder:
@@ -31,7 +32,7 @@ class PieceEncoder:
     remembered; both memories are emptied when they hold ``MEMORY`` entries.
     """
 
-    MEMORY = 500_000
+    MEMORY = 300_000
     SHORT = 64
 
     def __init__(self, model_path: str):
@@ -43,7 +44,7 @@ class PieceEncoder:
         self.of_byte = [i for i in ids if library.is_byte(i)]
         self.pieces = {library.id_to_piece(i): i for i in ids if not (
             library.is_byte(i) or library.is_control(i) or library.is_unknown(i) or library.is_unused(i))}
-        if len(self.of_byte) != 256 or any(SPACE in p.lstrip(SPACE) for p in self.pieces) or \
+        if len(self.of_byte) != 256 or any(WORDS(p) != [p] for p in self.pieces) or \
                 not set("".join(self.pieces)) <= self.pieces.keys():
             raise ValueError(f"{model_path}: needs bytes for unknown characters, every character of a piece as "
                              "a piece, and no piece that goes on after a word's end")
@@ -54,7 +55,7 @@ class PieceEncoder:
         for piece, i in self.pieces.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}  # by both ids in one number, which takes less memory than a pair
         self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -70,28 +71,28 @@ class PieceEncoder:
     def can_follow(self, before: int, token: int) -> bool:
         """Whether merging keeps ``token`` apart from the token ``before`` it (0: there is none)."""
         pair = [self.text[t] for t in (before, token) if t]
-        fits = self.follows[before, token] = self.merged("".join(pair)) == pair
+        fits = self.follows[before << 32 | token] = self.merged("".join(pair)) == pair
         return fits
 
     def word_ids(self, word: str) -> bytes:
         """Ids of one word, four bytes each.  A character that is no piece becomes its UTF-8 bytes."""
-        last = [0] * (len(word) + 1)  # stays 0 at the start and after such a character
+        last = [0] * (len(word) + 1)  # 0 for such a character; the spare one at the end is what precedes the word
         known = self.follows.get
         for end, (token, size) in self.automaton.iter(word):
-            if not last[end + 1]:
-                before = last[end + 1 - size]
-                fits = known((before, token))
+            if not last[end]:
+                before = last[end - size]
+                fits = known(before << 32 | token)
                 if fits or fits is None and self.can_follow(before, token):
-                    last[end + 1] = token
-        out, at = [], len(word)
-        while at:
+                    last[end] = token
+        out, at = [], len(word) - 1
+        while at >= 0:
             token = last[at]
             if token:
                 out.append(token)
                 at -= self.size[token]
             else:
-                at -= 1
                 out.extend(self.of_byte[b] for b in reversed(word[at].encode()))
+                at -= 1
         return array("i", out[::-1]).tobytes()
 
     def ids(self, text: str | None) -> np.ndarray:
