@@ -2,8 +2,10 @@
 
 1.  Every text becomes a set of word runs.  Texts with equal sets form one class.
 2.  Signatures of the classes are cut into bands; classes that share a band meet in its bucket.
-3.  In each bucket one class, drawn by hash, is compared with all others on their full sets.  This links
-    almost every pair of similar texts, if not directly then through others, without making all pairs.
+3.  In each bucket one class is compared with all others on their full sets.  This links almost every
+    pair of similar texts, if not directly then through others, without making all pairs.  It is the
+    class with the lowest hash, so the many buckets of a large group mostly agree on it, and a pair that
+    several buckets propose is compared once.
 4.  Buckets that still hold unlinked classes are searched completely, in blocks of bounded size: the
     classes outside the bucket's largest group are compared with all the rest.  Only links leave the task.
 
@@ -142,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     equal = ["same", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = classes.select("id", "n_shingles", F.explode("bands").alias("key"))
-    drawn = (banded.groupBy("key").agg(F.min_by(F.struct("id", "n_shingles"), F.xxhash64("id", "key")).alias("drawn"),
+    drawn = (banded.groupBy("key").agg(F.min_by(F.struct("id", "n_shingles"), F.xxhash64("id")).alias("drawn"),
                                        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     buckets = banded.join(drawn, "key").checkpoint()
     texts = (docs.select("id", "text").join(buckets.select("id").distinct(), "id")
