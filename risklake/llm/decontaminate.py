@@ -20,10 +20,10 @@ from risklake.llm.characters import fold
 Q = 8
 #: Longest piece of a passage that is searched for as a whole; longer passages are cut.
 PIECE_CHARS = 400
-#: Shorter pieces are too common to be evidence.
-LEAST_CHARS = 40
 #: Passages searched for in one pass; bounds what each task holds (about 10 kB for each passage).
 BLOCK_PASSAGES = 10_000
+#: Only shorter texts are compared as a whole with passages of fewer than ``Q`` characters.
+SHORT_TEXT = 1000
 FILTER_BITS = 20
 MATCHES = "array<struct<item_id bigint, start int, end int, edits int>>"
 
@@ -36,6 +36,12 @@ def hashes(marks: np.ndarray) -> np.ndarray:
     return key
 
 
+def without_edges(marks: np.ndarray) -> np.ndarray:
+    """Folded characters without a gap at either end."""
+    letters = np.flatnonzero(marks)
+    return marks[letters[0]:letters[-1] + 1] if len(letters) else marks[:0]
+
+
 def slot(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
@@ -53,19 +59,22 @@ class Passages:
     piece: np.ndarray
     at: np.ndarray
     maybe: np.ndarray
+    short: dict[bytes, list[int]]
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_rate: float) -> Passages:
-        item, marks = [], []
+        item, marks, short = [], [], {}
         for item_id, text in rows:
-            folded = fold(text or "", digits=True)[0]
+            folded = without_edges(fold(text or "", digits=True)[0])
             parts = max(1, -(-len(folded) // PIECE_CHARS))
             for part in np.array_split(folded, parts):
-                if len(part) >= LEAST_CHARS:
+                if len(part) >= Q:
                     item.append(item_id)
                     marks.append(part)
+                elif len(part):
+                    short.setdefault(part.tobytes(), []).append(item_id)
         size = np.array([len(m) for m in marks], dtype=np.int64)
-        budget = (size * edit_rate).astype(np.int64)
+        budget = np.minimum((size * edit_rate).astype(np.int64), (size - Q) // Q)  # so that a shared run is needed
         runs = [hashes(m) for m in marks]
         keys = np.concatenate([*runs, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
@@ -74,11 +83,17 @@ class Passages:
         maybe[slot(known)] = True
         return cls(np.array(item, np.int64), marks, budget, size - Q + 1 - Q * budget, known,
                    np.append(first, len(keys)), np.repeat(np.arange(len(marks)), [len(r) for r in runs])[order],
-                   np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, np.int64)])[order], maybe)
+                   np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, np.int64)])[order], maybe, short)
 
     def find(self, text: str | None) -> list[dict]:
         """Matches in a text, best first for each item and place."""
-        if not text or len(text) < Q or not len(self.keys):
+        if not text:
+            return []
+        if len(text) < SHORT_TEXT and self.short:
+            whole = self.short.get(without_edges(fold(text, digits=True)[0]).tobytes(), [])
+            if whole:
+                return [{"item_id": i, "start": 0, "end": len(text), "edits": 0} for i in whole]
+        if not len(self.keys):
             return []
         marks, positions = fold(text, digits=True)
         if len(marks) < Q:
@@ -153,7 +168,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", edi
     """All benchmark passages in a text column of ``docs``: ``array<struct<item_id, start, end, edits>>``.
 
     ``benchmark`` has ``item_id`` and ``text``.  Letters and digits are compared, without case; up to
-    ``edit_rate`` edits a character are allowed.  ``start`` is exact up to the number of edits.  A
+    ``edit_rate`` edits a character are allowed, fewer for passages under 80 characters and none under 16,
+    so that a run of ``Q`` characters always stays whole.  A passage of fewer than ``Q`` characters would be
+    found almost everywhere; it matches only a text that says nothing else.  A repeated row of the benchmark
+    gives its matches again.  ``start`` is exact up to the number of edits.  A
     null or empty text has no matches, and so has an empty benchmark.  The benchmark is taken in
     blocks of about ``BLOCK_PASSAGES`` rows, each sent to all tasks; every text meets every block.
     """

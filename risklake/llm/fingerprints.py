@@ -2,7 +2,8 @@
 
 A text is cut into words, every run of ``K`` words is hashed, and of each ``WINDOW`` neighbouring hashes
 the smallest is kept, the rightmost on ties.  Two texts that share ``K + WINDOW - 1`` words in a row
-therefore always share a kept hash.  Words longer than ``WORD_CHARS`` count as several.
+therefore always share a kept hash.  In runs of more than ``WORD_CHARS`` characters without a space, as in
+Chinese or Japanese, every character counts as a word, so it doesn't matter where a shared part begins.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 K = 5
 WINDOW = 8
-WORD_CHARS = 12
+WORD_CHARS = 32
 #: The most ranges that ``with_next`` sorts separately.
 MAX_RANGES = 10_000
 RANGE_ROWS = 2_000
@@ -27,7 +28,7 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """
     words, hashes = f"__{name}_words", f"__{name}_hashes"
     last = (1 << 32) - 1
-    parts = docs.withColumn(words, F.regexp_extract_all(F.col(text), F.lit(rf"(\S{{1,{WORD_CHARS}}})"), F.lit(1)))
+    parts = docs.withColumn(words, F.regexp_extract_all(F.col(text), F.lit(rf"((?<!\S)\S{{1,{WORD_CHARS}}}(?!\S)|\S)"), F.lit(1)))
     of_words = F.when(F.size(words) > 0, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - K, F.lit(0))),
         lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(*(F.get(F.col(words), i + n) for n in range(K))), 33), 32)

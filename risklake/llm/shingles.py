@@ -34,18 +34,28 @@ def tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: bytes) -> np.ndarray:
-    """The hash of each word.  A polynomial over its bytes, taken from running sums over blocks."""
+    """The hash of each word: a polynomial over its bytes, taken from running sums over blocks.
+
+    A word that goes on in the next block is carried there, so words may be of any length.
+    """
     value, power, inverse = tables()
-    parts, at = [], 0
+    parts, carried, length = [], 0, 0
     whole = np.frombuffer(data, dtype=np.uint8)
-    while at < len(whole):
+    for at in range(0, len(whole), BLOCK_BYTES):
         block = value[whole[at:at + BLOCK_BYTES]]
-        if at + BLOCK_BYTES < len(whole) and not (block != 0).all():  # end the block after its last gap
-            block = block[:len(block) - int(np.argmin(block[::-1] != 0))]
         edge = np.flatnonzero(np.diff((block != 0).view(np.int8), prepend=0, append=0))
+        starts, ends = edge[::2], edge[1::2]
         sums = np.append(np.uint64(0), np.cumsum(block * power[:len(block)], dtype=np.uint64))
-        parts.append((sums[edge[1::2]] - sums[edge[::2]]) * inverse[edge[::2]])
-        at += len(block)
+        found = (sums[ends] - sums[starts]) * inverse[starts]
+        if length and block[0]:
+            found[0] = (carried + pow(BASE, length, 1 << 64) * int(found[0])) & ((1 << 64) - 1)
+        elif length:
+            parts.append(np.array([carried], dtype=np.uint64))
+        before, length = length if block[0] else 0, 0
+        if block[-1] and at + BLOCK_BYTES < len(whole):
+            carried, length = int(found[-1]), int(ends[-1] - starts[-1]) + (before if len(found) == 1 else 0)
+            found = found[:-1]
+        parts.append(found)
     return mixed(np.concatenate(parts)) if parts else np.zeros(0, dtype=np.uint64)
 
 
