@@ -8,14 +8,17 @@ point there.  A page without a rule gets the verdict of its host.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from risklake.session import output_path
+
 DAMPING = 0.85
-#: Steps between two written copies of the scores, which cut the growing plan.
-STEPS_PER_COPY = 4
-#: The spread ends when no score has grown by more than this share of itself since the last copy.
+#: Steps between two tests whether the spread has ended.
+STEPS_PER_TEST = 4
+#: The spread ends when no score has grown by more than this share of itself since the last test.
 TOLERANCE = 1e-4
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -58,30 +61,31 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Scores of all hosts reached: ``side`` (``trust`` or ``distrust``), ``host``, ``score``.
 
     ``seeds`` has ``side``, ``host`` and ``score``; each side's seeds add up to 1.  Both sides advance
-    in one job, distrust on reversed links.  Contributions are added up in each task before they are
-    shuffled, so a host that everybody links to does not fill one task.  Scores only grow, and a host
-    that was just reached has grown by its whole score, so the spread goes on until every host that
-    can be reached has its score, however far from a seed it is.
+    in one job, distrust on reversed links.  A step passes on only what the step before has added, and
+    writes it to the shared folder; a host's score is the sum over all steps.  Contributions are added up
+    in each task before they are shuffled, so a host that everybody links to does not fill one task.
+    A host that was just reached has grown by its whole score, so the spread goes on until every host
+    that can be reached has its score, however far from a seed it is.
     """
     both = reduce(DataFrame.unionByName, (
         links.select(F.lit(side).alias("side"), F.col(a).alias("host"), F.col(b).alias("to"), "links")
         for side, a, b in (("trust", "source", "target"), ("distrust", "target", "source"))))
     out = both.groupBy("side", "host").agg(F.sum("links").alias("all_links"))
-    edges = (both.join(out, ["side", "host"])
-             .select("side", "host", "to", (DAMPING * F.col("links") / F.col("all_links")).alias("share")).checkpoint())
-    start = seeds.select("side", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-    scores, growing = start.checkpoint(), True
-    while growing:
-        copy = scores
-        for _ in range(STEPS_PER_COPY):
-            passed = scores.join(edges, ["side", "host"]).select(
-                "side", F.col("to").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-            scores = passed.unionByName(start).groupBy("side", "host").agg(F.sum("score").alias("score"))
-        scores = scores.checkpoint()
-        before = copy.withColumnRenamed("score", "before")
-        growing = not (scores.join(before, ["side", "host"], "left")
-                       .where(F.coalesce("before", F.lit(0.0)) < (1 - TOLERANCE) * F.col("score")).isEmpty())
-    return scores
+    path = output_path(seeds.sparkSession, "url_trust")
+    (both.join(out, ["side", "host"]).select("side", "host", "to", (DAMPING * F.col("links") / F.col("all_links")).alias("share"))
+     .write.parquet(f"{path}/edges"))
+    edges, read = seeds.sparkSession.read.parquet(f"{path}/edges"), seeds.sparkSession.read.schema("side string, host string, score double")
+    seeds.select("side", "host", ((1 - DAMPING) * F.col("score")).alias("score")).write.parquet(f"{path}/steps/step=0")
+    for step in count(1):
+        added = read.parquet(f"{path}/steps/step={step - 1}")
+        (added.join(edges, ["side", "host"]).groupBy("side", F.col("to").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+         .write.parquet(f"{path}/steps/step={step}"))
+        if step % STEPS_PER_TEST == 0:
+            steps = seeds.sparkSession.read.schema("side string, host string, score double, step int").parquet(f"{path}/steps")
+            recent = F.sum(F.when(F.col("step") > step - STEPS_PER_TEST, F.col("score")))
+            scores = steps.groupBy("side", "host").agg(F.sum("score").alias("score"), recent.alias("recent"))
+            if scores.where(F.col("recent") > TOLERANCE * F.col("score")).isEmpty():
+                return scores.drop("recent")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], threshold: float = 0.5) -> DataFrame:
