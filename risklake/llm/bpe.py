@@ -86,11 +86,11 @@ class PieceEncoder:
         return b"".join(out)
 
     def ids(self, text: str) -> np.ndarray:
+        for memory in (self.words, self.pieces):
+            if len(memory) > self.MEMORY:
+                memory.clear()
         if SPACE_AFTER_SPACE(text):
             return np.frombuffer(self.matches(text), dtype=np.uint32)
-        if len(self.words) > self.MEMORY or len(self.pieces) > self.MEMORY:
-            self.words.clear()
-            self.pieces.clear()
         first, *rest = text.split(" ")
         found = list(map(self.words.get, rest))
         if None in found:
@@ -178,13 +178,31 @@ def encode(text: Column | str, ranks_path: str) -> Column:
     """Token ids of a text column as ``array<int>``; a null text has none.
 
     ``ranks_path`` must name the same file on every machine.  No special tokens are added, and
-    their names in a text are encoded as ordinary text.
+    their names in a text are encoded as ordinary text.  The column counts as non-deterministic, so that
+    Spark never computes it twice.
     """
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return list_array([encode_text(t.as_py(), ranks_path) for t in texts], pa.int32())
 
-    return bpe_encode(text)
+    return bpe_encode.asNondeterministic()(text)
+
+
+def encode_and_decode(text: Column | str, ranks_path: str) -> Column:
+    """``struct<ids, n_tokens, packed_ids, decoded>`` in one pass through Python.
+
+    ``packed_ids`` holds the token ``ids`` as little-endian unsigned 32-bit integers, ``decoded`` the bytes that
+    they decode to.  Two columns would keep two encoders in memory for every running task.
+    """
+    @F.arrow_udf("ids array<int>, n_tokens bigint, packed_ids binary, decoded binary")
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        ids = [encode_text(t.as_py(), ranks_path) for t in texts]
+        return pa.StructArray.from_arrays(
+            [list_array(ids, pa.int32()), pa.array([len(i) for i in ids], pa.int64()),
+             pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
+             pa.array([decode_ids(i, ranks_path) for i in ids], pa.binary())], names=["ids", "n_tokens", "packed_ids", "decoded"])
+
+    return bpe_round_trip.asNondeterministic()(text)
 
 
 def encode_with_spans(text: Column | str, ranks_path: str) -> Column:

@@ -31,20 +31,17 @@ def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of ids and decoded bytes."""
     ship_package(spark)
     docs = read_input(spark, source_dir, "documents").select("doc_id", "text")
-    ids = docs.select("doc_id", bpe.encode("text", ranks_path()).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(bpe.packed_ids("ids"), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode("ids", ranks_path()), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", bpe.encode_and_decode("text", ranks_path()).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", "n_tokens", F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with SentencePiece and decode it again: token count and digests of ids and text."""
     ship_package(spark)
     docs = read_input(spark, source_dir, "documents").select("doc_id", "text")
-    ids = docs.select("doc_id", pieces.encode("text", pieces_path()).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                      F.sha2(pieces.decode("ids", pieces_path()), 256).alias("decoded_sha256"))
+    found = docs.select("doc_id", pieces.encode_and_decode("text", pieces_path()).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

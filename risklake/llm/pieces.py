@@ -138,3 +138,18 @@ def decode(ids: Column | str, model_path: str) -> Column:
         return pa.array([i if i is None else decode_list(i.as_py()) for i in (x if x.is_valid else None for x in lists)], pa.string())
 
     return piece_decode(ids)
+
+
+def encode_and_decode(text: Column | str, model_path: str) -> Column:
+    """``struct<ids, decoded>``: token ids and the text that they decode to, in one pass through Python.
+
+    Two columns would keep two encoders in memory for every running task.
+    """
+    @F.arrow_udf("ids array<int>, decoded string")
+    def piece_round_trip(texts: pa.Array) -> pa.Array:
+        encoder = piece_encoder(model_path)
+        ids = [encoder.ids(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([list_array(ids, pa.int32()), pa.array(
+            [encoder.library.decode(i.tolist()) for i in ids], pa.string())], names=["ids", "decoded"])
+
+    return piece_round_trip.asNondeterministic()(text)

@@ -44,6 +44,8 @@ def test_columns_and_repeated_rows(spark, model):
     for row in encoded.select("text", "e", pieces.decode("e", model).alias("back")).collect():
         assert row.e == library.encode(row.text or "")
         assert row.back == library.decode(row.e)
+    both = rows.select("text", pieces.encode_and_decode("text", model).alias("f")).collect()
+    assert all(r.f.ids == library.encode(r.text or "") and r.f.decoded == library.decode(r.f.ids) for r in both)
     assert rows.where("false").select(pieces.encode("text", model)).collect() == []
 
 

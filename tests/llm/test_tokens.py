@@ -52,3 +52,18 @@ def test_rules_for_a_token_on_a_boundary():
     cut = np.array([0, 4]), np.array([4, 7])
     assert tokens_in(starts, ends, *cut, "first").tolist() == [2, 0]
     assert tokens_in(starts, ends, *cut, "share").tolist() == [1.25, 0.75]
+
+
+def test_one_pass_gives_the_same_as_two(spark, ranks):
+    rows = spark.createDataFrame([(t,) for t in TEXTS], "text string")
+    both = rows.select(bpe.encode("text", ranks).alias("ids"), bpe.encode_and_decode("text", ranks).alias("found"), "text")
+    for row in both.select("text", "found.*", F.size("ids").alias("n"), bpe.packed_ids("ids").alias("packed")).collect():
+        assert (row.n_tokens, row.packed_ids, row.decoded) == (row.n, row.packed, (row.text or "").encode())
+
+
+def test_memory_stays_within_its_limit_on_indented_text(ranks, monkeypatch):
+    monkeypatch.setattr(bpe.PieceEncoder, "MEMORY", 100)
+    encoder = bpe.PieceEncoder(ranks)
+    for at in range(500):
+        encoder.ids(f"def name{at}():\n        return other{at}")
+        assert len(encoder.pieces) <= 120 and len(encoder.words) <= 120
