@@ -20,18 +20,18 @@ WITH card AS (
   FROM card_events WHERE topic = 'card.transactions.raw'
 )
 SELECT kafka_partition, kafka_offset, "timestamp",
-  CASE WHEN ok THEN json_extract_string(p, '$.transaction_id') END AS transaction_id,
-  CASE WHEN ok THEN json_extract_string(p, '$.customer_id') END AS customer_id,
-  CASE WHEN ok THEN json_extract_string(p, '$.account_id') END AS account_id,
-  CASE WHEN ok THEN json_extract_string(p, '$.merchant_id') END AS merchant_id,
-  CASE WHEN ok THEN json_extract_string(p, '$.event_ts') END AS event_ts,
+  CASE WHEN ok AND json_type(p, '$.transaction_id') = 'VARCHAR' THEN json_extract_string(p, '$.transaction_id') END AS transaction_id,
+  CASE WHEN ok AND json_type(p, '$.customer_id') = 'VARCHAR' THEN json_extract_string(p, '$.customer_id') END AS customer_id,
+  CASE WHEN ok AND json_type(p, '$.account_id') = 'VARCHAR' THEN json_extract_string(p, '$.account_id') END AS account_id,
+  CASE WHEN ok AND json_type(p, '$.merchant_id') = 'VARCHAR' THEN json_extract_string(p, '$.merchant_id') END AS merchant_id,
+  CASE WHEN ok AND json_type(p, '$.event_ts') = 'VARCHAR' THEN json_extract_string(p, '$.event_ts') END AS event_ts,
   CASE WHEN ok AND json_type(p, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
        THEN CAST(json_extract(p, '$.amount') AS DOUBLE) END AS amount,
-  CASE WHEN ok THEN json_extract_string(p, '$.currency') END AS currency,
-  CASE WHEN ok THEN json_extract_string(p, '$.merchant_category') END AS merchant_category,
-  CASE WHEN ok THEN json_extract_string(p, '$.channel') END AS channel,
-  CASE WHEN ok THEN json_extract_string(p, '$.region') END AS region,
-  CASE WHEN ok THEN json_extract_string(p, '$.authorization_status') END AS authorization_status,
+  CASE WHEN ok AND json_type(p, '$.currency') = 'VARCHAR' THEN json_extract_string(p, '$.currency') END AS currency,
+  CASE WHEN ok AND json_type(p, '$.merchant_category') = 'VARCHAR' THEN json_extract_string(p, '$.merchant_category') END AS merchant_category,
+  CASE WHEN ok AND json_type(p, '$.channel') = 'VARCHAR' THEN json_extract_string(p, '$.channel') END AS channel,
+  CASE WHEN ok AND json_type(p, '$.region') = 'VARCHAR' THEN json_extract_string(p, '$.region') END AS region,
+  CASE WHEN ok AND json_type(p, '$.authorization_status') = 'VARCHAR' THEN json_extract_string(p, '$.authorization_status') END AS authorization_status,
   CASE WHEN ok AND json_type(p, '$.device_trust_score') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
        THEN CAST(json_extract(p, '$.device_trust_score') AS DOUBLE) END AS device_trust_score,
   CASE WHEN ok AND json_type(p, '$.card_present') = 'BOOLEAN'
