@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,10 @@ from risklake.functions.payload import utc_date
 from risklake.operators import governance as G
 from risklake.operators.assistant import TOPIC_ROUTES, route_topic
 from risklake.operators.marts import insert_if_absent
-from risklake.plans.common import card_records, stored_silver, table
+from risklake.plans.common import card_records, silver, table
 from risklake.plans.ingest import SILVER_CARD_TRANSACTIONS_SQL
 from risklake.session import output_path
-from risklake.sources.tables import drop_partitions, read_table, write_table
+from risklake.sources.tables import read_table, retire_partitions, write_table
 
 AS_OF = "2026-06-30"
 
@@ -131,23 +133,27 @@ def role_access_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     return decisions.select("request_id", "role", "dataset", "allowed")
 
 
-def retention_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Write each dataset by date, drop its expired partitions, and count kept and expired rows."""
-    card = card_records(spark, source_dir)
-    bronze = card.withColumn("date", utc_date(F.col("timestamp")))
-    silver = stored_silver(spark, source_dir)
-    alerts = table(spark, source_dir, "fraud_alerts").withColumn("alert_date", utc_date(F.col("event_ts")))
-    sets = [("bronze.card_transactions_raw", bronze, "date"),
-            ("silver.card_transactions", silver, "event_date"),
-            ("bronze.fraud_alerts_raw", alerts, "alert_date")]
+def retention_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                     tables: dict[str, str] | None = None) -> DataFrame:
+    """Take the expired partitions out of each dataset's table, and count kept and expired rows.
+
+    ``tables`` names the stored table of each dataset; only their partition names are read, and dates
+    within the retention period stay as they are.  Without it the tables are first built from the landed
+    events.
+    """
+    columns = {"bronze.card_transactions_raw": "date", "silver.card_transactions": "event_date",
+               "bronze.fraud_alerts_raw": "alert_date"}
+    if tables is None:
+        tables = {name: output_path(spark, name) for name in columns}
+        alerts = table(spark, source_dir, "fraud_alerts")
+        built = [card_records(spark, source_dir).withColumn("date", utc_date(F.col("timestamp"))), silver(spark, source_dir),
+                 alerts.withColumn("alert_date", utc_date(F.col("event_ts")))]
+        for (name, column), rows in zip(columns.items(), built):
+            write_table(rows, tables[name], [column])
     out = None
-    for name, df, col in sets:
-        days = G.retention_days(name)
-        path = output_path(spark, name)
-        write_table(df, path, [col])
-        dates = df.select(F.col(col).cast("date").alias("date")).distinct()
-        drop_partitions(spark, path, col, [r.date for r in dates.where(~G.kept_by_retention(F.col("date"), as_of, days)).collect()])
-        counts = G.retention_counts(name, df, F.col(col), as_of)
+    for name, path in tables.items():
+        counts = G.retention_counts(name, read_table(spark, path), F.col(columns[name]).cast("date"), as_of).checkpoint()
+        retire_partitions(spark, path, columns[name], date.fromisoformat(as_of) - timedelta(days=G.retention_days(name)))
         out = counts if out is None else out.unionByName(counts)
     return out
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from risklake.sources.folders import Folders
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), *,
                 mode: str = "overwrite", fmt: str = "parquet", dynamic: bool = False) -> None:
@@ -34,9 +38,16 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def drop_partitions(spark: SparkSession, path: str, column: str, values: Sequence[object]) -> None:
-    """Remove partitions of a table.  Call this only for a table that the same run has written."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    for value in values:
-        folder = hadoop.Path(f"{path}/{column}={value}")
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+def retire_partitions(spark: SparkSession, path: str, column: str, before: date) -> list[str]:
+    """Take the partitions dated before ``before`` out of a table; returns their names.
+
+    Only folder names are read, and the other partitions aren't touched.  The table may be years old, so
+    its data isn't deleted here: the folders move to ``_retired`` in the table, which no reader looks into
+    and which its owner can purge.
+    """
+    folders = Folders(spark, path)
+    names = [n for n in folders.names("", f"{column}=") if n.partition("=")[2] < before.isoformat()]  # rows without a date sort after all
+    run = uuid.uuid4().hex
+    for name in names:
+        folders.move(name, f"_retired/{run}/{name}")
+    return names
