@@ -13,6 +13,8 @@ that it splits the partitions of words that most documents hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import types as T
 
 from risklake.functions.text import tokens
 
-POSTINGS_SCHEMA = "doc_id {id_type}, token string, tf bigint"
+_POSTINGS = "doc_id {id_type}, token string, tf bigint, batch string"
 
 
 def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -44,18 +46,44 @@ def vector_norms(docs: DataFrame, postings: DataFrame, id_col: str = "doc_id") -
         F.coalesce("norm", F.lit(0.0)).alias("norm"))
 
 
+def _store(docs: DataFrame, path: str, mode: str, id_col: str, text_col: str) -> None:
+    """Write one batch of documents: first its postings, then its norms, which make it visible."""
+    batch = f"b{uuid.uuid4().hex}"
+
+    def write(rows: DataFrame, name: str) -> None:
+        rows.withColumn("batch", F.lit(batch)).write.mode(mode).partitionBy("batch").parquet(f"{path}/{name}")
+
+    write(term_counts(docs, id_col, text_col), "postings")
+    schema = _POSTINGS.format(id_type=docs.schema[id_col].dataType.simpleString())
+    stored = docs.sparkSession.read.schema(schema).parquet(f"{path}/postings").where(F.col("batch") == batch)
+    write(vector_norms(docs, stored, id_col), "norms")
+
+
 def save_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Store the postings and norms of a document table as two Parquet tables under ``path``."""
-    postings = term_counts(docs, id_col, text_col)
-    postings.write.mode("overwrite").parquet(f"{path}/postings")
-    stored = docs.sparkSession.read.parquet(f"{path}/postings")
-    vector_norms(docs, stored, id_col).write.mode("overwrite").parquet(f"{path}/norms")
+    """Store the postings and norms of a document table as two Parquet tables under ``path``, replacing what is there."""
+    _store(docs, path, "overwrite", id_col, text_col)
+
+
+def add_to_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Add documents to the index stored at ``path``, without reading the postings that it holds.
+
+    Documents whose id is stored already are left out, so a batch may be sent again after a failure.
+    """
+    _, norms = load_index(docs.sparkSession, path, docs.schema[id_col].dataType.simpleString())
+    known = norms.select(F.col("doc_id").alias(id_col))
+    _store(docs.join(known, id_col, "left_anti"), path, "append", id_col, text_col)
 
 
 def load_index(spark: SparkSession, path: str, id_type: str = "bigint") -> tuple[DataFrame, DataFrame]:
-    """Reload ``(postings, norms)``; a missing index loads as two empty tables."""
+    """Reload ``(postings, norms)``; a missing index loads as two empty tables.
+
+    Postings of a batch whose norms were never written, because its run failed, don't count.
+    """
     try:
-        return spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/norms")
+        norms = spark.read.schema(f"doc_id {id_type}, terms bigint, norm double, batch string").parquet(f"{path}/norms")
+        postings = spark.read.schema(_POSTINGS.format(id_type=id_type)).parquet(f"{path}/postings")
+        complete = norms.select("batch").distinct()
+        return postings.join(complete, "batch", "left_semi").drop("batch"), norms.drop("batch")
     except AnalysisException:  # nothing stored at that path yet
         postings = spark.createDataFrame([], f"doc_id {id_type}, token string, tf bigint")
         norms = spark.createDataFrame([], f"doc_id {id_type}, terms bigint, norm double")

@@ -16,7 +16,7 @@ def threshold_curve(scored: DataFrame, alerts: DataFrame) -> DataFrame:
     then give every threshold, so the cost doesn't depend on the number of thresholds.
     """
     confirmed = alerts.where("case_status = 'confirmed'").select("transaction_id").distinct().withColumn("confirmed", F.lit(True))
-    step = F.least(F.floor(F.col("fraud_score").cast("decimal(10,6)") * STEPS), F.lit(STEPS - 1))  # null without a score
+    step = F.when(F.col("fraud_score").isNotNull(), F.least(F.floor(F.col("fraud_score").cast("decimal(10,6)") * STEPS), F.lit(STEPS - 1)))
     histogram = (scored.join(confirmed, "transaction_id", "left")
                  .groupBy(step.cast("bigint").alias("step"))
                  .agg(F.count(F.lit(1)).alias("flagged"), F.count("confirmed").alias("caught"),

@@ -69,20 +69,21 @@ def term_postings_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return norms
 
 
-def _benchmark_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    docs = read_input(spark, source_dir, "documents")
-    queries = read_input(spark, source_dir, "benchmark")
-    return T.cosine_scores(T.term_counts(queries, "item_id"), T.term_counts(docs))
-
-
 def document_cosine_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cosine of raw term counts for each benchmark query and each document sharing a token."""
-    return _benchmark_scores(spark, source_dir).select(F.col("query_id").alias("item_id"), "doc_id", "score")
+    docs, queries = read_input(spark, source_dir, "documents"), read_input(spark, source_dir, "benchmark")
+    scores = T.cosine_scores(T.term_counts(queries, "item_id"), T.term_counts(docs))
+    return scores.select(F.col("query_id").alias("item_id"), "doc_id", "score")
 
 
-def document_search_top_k(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
-    """The best k documents per benchmark query with a score above zero."""
-    best = T.top_k(_benchmark_scores(spark, source_dir), k)
+def document_search_top_k(spark: SparkSession, source_dir: str, k: int = 4, index_path: str | None = None) -> DataFrame:
+    """The best k documents per benchmark query with a score above zero.
+
+    Searches the index stored at ``index_path``, else the documents themselves.
+    """
+    queries = T.term_counts(read_input(spark, source_dir, "benchmark"), "item_id")
+    postings = T.load_index(spark, index_path)[0] if index_path else T.term_counts(read_input(spark, source_dir, "documents"))
+    best = T.top_k(T.cosine_scores(queries, postings), k)
     return best.select(F.col("query_id").alias("item_id"), "rank", "doc_id", F.round("score", 4).alias("score"))
 
 

@@ -6,10 +6,11 @@ import math
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from risklake.operators.assistant import governed_answers
 from risklake.operators.reports import check_numbers
-from risklake.operators.retrieval import cosine_scores, load_index, save_index, term_counts, top_k
+from risklake.operators.retrieval import add_to_index, cosine_scores, load_index, save_index, term_counts, top_k
 
 DOCS = [(1, "Fraud rate is 12 bps and fraud loss is low."), (2, "The volume of the week."),
         (3, "Éclair _x_ FRAUD fraud"), (4, ""), (5, None), (6, "the the the week")]
@@ -17,8 +18,7 @@ QUERIES = [(10, "weekly fraud trends?"), (11, "the week"), (12, "nothing matches
 
 
 def brute(q: str, d: str) -> float:
-    tok = lambda s: [t.lower() for t in re.findall(r"[a-zA-Z0-9_]+", s or "")]
-    a, b = Counter(tok(q)), Counter(tok(d))
+    a, b = (Counter(t.lower() for t in re.findall(r"[a-zA-Z0-9_]+", text or "")) for text in (q, d))
     num = sum(a[t] * b[t] for t in set(a) & set(b))
     na, nb = math.sqrt(sum(v * v for v in a.values())), math.sqrt(sum(v * v for v in b.values()))
     return 0.0 if na == 0 or nb == 0 else num / (na * nb)
@@ -48,6 +48,17 @@ def test_index_round_trip_and_missing_index(spark, scratch):
     assert p2.count() == 0 and n2.count() == 0
 
 
+def test_documents_can_be_added_in_any_order(spark, scratch):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    save_index(docs, f"{scratch}/whole")
+    save_index(docs.where("doc_id > 4"), f"{scratch}/grown")
+    for part in ("doc_id < 3", "false", "doc_id in (3, 4)", "doc_id < 3"):  # one batch is empty, one comes twice
+        add_to_index(docs.where(part), f"{scratch}/grown")
+    term_counts(docs).withColumn("batch", F.lit("stopped")).write.mode("append").partitionBy("batch").parquet(f"{scratch}/grown/postings")
+    for grown, whole in zip(load_index(spark, f"{scratch}/grown"), load_index(spark, f"{scratch}/whole")):
+        assert sorted(map(tuple, grown.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_governed_answer_cases(spark):
     docs = spark.createDataFrame([
         ("gold.fraud_daily_kpis", "gold.fraud_daily_kpis", "Fraud trend: confirmed fraud rate is 12 bps.", 1),

@@ -9,8 +9,12 @@ import json
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
+from risklake.operators.fraud import fraud_features
 from risklake.operators.gold import gold_fraud_kpis
 from risklake.operators.transactions import silver_transactions
+from risklake.sources.tables import retire_partitions
+from risklake.streaming import compaction
+from risklake.streaming.features import start_feature_table
 from risklake.streaming.landing import drain, land_all_topics, land_card_topic
 from risklake.streaming.silver import start_silver_and_gold
 from risklake.streaming.sources import RECORD_SCHEMA, file_records
@@ -49,7 +53,10 @@ def test_streaming_silver_and_gold_equal_batch_after_restart(spark, scratch):
     expected_silver = silver_transactions(recs.where(F.col("topic") == TOPIC))
     paths = (f"{scratch}/silver", f"{scratch}/ckpt", f"{scratch}/gold", f"{scratch}/partials")
     _deliver(recs, inbox, "part=1", F.col("timestamp") < cut)
-    stream = lambda: file_records(spark, f"{inbox}/*").where(F.col("topic") == TOPIC)
+
+    def stream():
+        return file_records(spark, f"{inbox}/*").where(F.col("topic") == TOPIC)
+
     start_silver_and_gold(stream(), *paths).awaitTermination()
     _deliver(recs, inbox, "part=2", F.col("timestamp") >= cut)
     start_silver_and_gold(stream(), *paths).awaitTermination()
@@ -90,3 +97,56 @@ def test_all_declared_topics_land_and_one_date_has_several_writers(spark, scratc
     landed = spark.read.parquet(f"{scratch}/bronze")
     assert {r.topic: r["count"] for r in landed.groupBy("topic").count().collect()} == {TOPIC: 200, "fraud.alerts.raw": 1}
     assert len(glob.glob(f"{scratch}/bronze/topic={TOPIC}/date=2026-06-01/*.parquet")) > 1
+
+
+def test_feature_stream_equals_the_batch_table_whichever_side_is_late(spark, scratch):
+    recs = _records(spark)
+    alerts = spark.createDataFrame([("T1", 0.5, "confirmed"), ("T1", 0.5, "confirmed"), ("T3", 0.9, None), ("T2", 0.1, "open"), ("T9", 0.2, "open")],
+                                   "transaction_id string, alert_score double, case_status string")
+    base, cut = f"{scratch}/features", F.lit("2026-06-02").cast("timestamp")
+    deliveries = [(recs.where(F.col("timestamp") < cut), alerts.where("transaction_id = 'T3'")),  # T3's alert comes before T3
+                  (recs.where(F.col("timestamp") >= cut), alerts.where("false")), (recs.where("false"), alerts.where("transaction_id != 'T3'"))]
+    for number, parts in enumerate(deliveries):
+        for rows, name in zip(parts, ("cards", "alerts")):
+            rows.write.parquet(f"{base}/{name}/part={number}")
+        cards = file_records(spark, f"{base}/cards/*").where(F.col("topic") == TOPIC)
+        start_feature_table(cards, spark.readStream.schema(alerts.schema).parquet(f"{base}/alerts/*"), base).awaitTermination()
+    expected = fraud_features(silver_transactions(recs.where(F.col("topic") == TOPIC)), alerts)
+    assert spark_rows(spark.read.parquet(f"{base}/features").select(*expected.columns)) == spark_rows(expected)
+
+
+def test_compaction_keeps_every_row_and_the_stream_goes_on(spark, scratch):
+    recs, table, checkpoint = _records(spark), f"{scratch}/silver", f"{scratch}/ckpt"
+
+    def run(number, condition):
+        _deliver(recs, f"{scratch}/inbox", f"part={number}", condition)
+        records = file_records(spark, f"{scratch}/inbox/*").where(F.col("topic") == TOPIC)
+        start_silver_and_gold(records, table, checkpoint).awaitTermination()
+
+    def compact():
+        found = compaction.compact_closed_dates(spark, table, checkpoint, "2026-06-02").collect()
+        return {str(r.event_date): (r.closed, r.rows, r.files_before, r.files_after) for r in found}
+
+    run(1, F.col("kafka_offset") == 0)
+    run(2, F.col("timestamp") >= "2026-06-13")
+    assert compact() == {"2026-06-01": (True, 2, 2, 1)}
+    assert compact() == {"2026-06-01": (True, 2, 1, 1)}  # a second run changes nothing
+    run(3, F.col("kafka_offset").isin(1, 2, 3) & (F.col("timestamp") < "2026-06-13"))
+    # a run that stops between moving the old folders away and the merged one in
+    spark.read.parquet(table).where("event_date = '2026-06-01'").withColumn("batch_id", F.lit(-3)).write.partitionBy(
+        "event_date", "batch_id").parquet(f"{table}/_merging/stopped")
+    folders = compaction.Folders(spark, table)
+    for name in folders.names("event_date=2026-06-01", "batch_id="):
+        folders.move(f"event_date=2026-06-01/{name}", f"_replaced/stopped/{name}")
+    assert compact() == {"2026-06-01": (True, 2, 1, 1), "2026-06-02": (False, 1, 1, 1)}
+    silver = silver_transactions(recs.where(F.col("topic") == TOPIC))
+    assert spark_rows(spark.read.parquet(table).select(*silver.columns)) == spark_rows(silver)
+
+
+def test_expired_partitions_leave_the_table_and_others_stay(spark, scratch):
+    rows = spark.createDataFrame([("2024-01-01", 1), ("2026-01-01", 2), (None, 3)], "day string, n int").withColumn("day", F.col("day").cast("date"))
+    rows.write.partitionBy("day").parquet(f"{scratch}/table")
+    kept = set(glob.glob(f"{scratch}/table/day=[_2]*[_1]/*")) - set(glob.glob(f"{scratch}/table/day=2024*/*"))
+    assert retire_partitions(spark, f"{scratch}/table", "day", dt.date(2026, 1, 1)) == ["day=2024-01-01"]
+    assert retire_partitions(spark, f"{scratch}/table", "day", dt.date(2026, 1, 1)) == []
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/table").collect()) == [2, 3] and all(map(glob.glob, kept))
