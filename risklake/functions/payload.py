@@ -48,8 +48,8 @@ STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 TEXT_FIELDS = tuple(name for name, kind in TRANSACTION_FIELDS if isinstance(kind, T.StringType))
-# A text field followed by anything but a string or null.
-OTHER_TYPE = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*[^"\sn]'
+# A line that may be the text of a JSON number, boolean, array or object.
+OTHER_TYPE = r"(?m)^(?:[-\d.]++(?:[eE][-+]?\d++)?|true|false|[\[{].*)$"
 
 
 def parse_transaction(payload: Column) -> Column:
@@ -57,15 +57,15 @@ def parse_transaction(payload: Column) -> Column:
 
     A value of the wrong JSON type becomes NULL on its own (Spark keeps the other fields),
     broken JSON gives NULL everywhere, and extra fields are ignored.  Spark's parser would read numbers,
-    booleans and objects as text; payloads that have such a value in a text field are rare, so only
-    they are looked at a second time, field by field.
+    booleans and objects as text.  Payloads with a text that looks like one are looked at a second time,
+    field by field.
     """
     fields = F.from_json(payload, TRANSACTION_SCHEMA, STRICT_JSON)
     value = F.try_parse_json(payload)
     strict = F.struct(*[
         F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")) == "STRING", fields[name]).alias(name)
         if name in TEXT_FIELDS else fields[name].alias(name) for name in TRANSACTION_COLUMNS])
-    return F.when(payload.rlike(OTHER_TYPE), strict).otherwise(fields)
+    return F.when(F.concat_ws("\n", *[fields[name] for name in TEXT_FIELDS]).rlike(OTHER_TYPE), strict).otherwise(fields)
 
 
 def transaction_text(payload: Column) -> Column:
