@@ -64,3 +64,21 @@ def test_license_of_the_nearest_directory(spark):
     assert found == {1: ("MIT", None), 2: ("MIT", "a"), 3: ("proprietary", None), 4: ("proprietary", "a/b/d"), 5: ("Apache-2.0", None),
                      6: (None, None), 7: ("proprietary", None), 8: (None, None)}
     assert licenses.scan(files.limit(0)).collect() == []
+
+
+def test_whole_license_files_and_headers(spark):
+    texts = dict(licenses.full_texts())
+    bsd = texts["BSD-3-Clause"].replace("<year>, <copyright holders>", "2019, A Company made up for this test")
+    comment = "".join(f" * {line}\n" for line in texts["BSD-3-Clause"].split("\n"))
+    gpl = "# you can redistribute it and/or modify it under the terms of the GNU\n# General Public License as published by the Free\n" \
+          "# Software Foundation; either version 2 of the License, or (at your\n# option) any later version.\n\nimport os\n"
+    rows = [(1, "a/LICENSE", bsd), (2, "a/code.c", "int x;"), (3, "b/code.c", f"/*\n{comment} */\nint x;"), (4, "b/other.py", gpl),
+            (5, "c/LICENSE", bsd), (6, "c/COPYING", "All rights reserved."), (7, "c/x", None)]
+    rows += [(10 + n, f"{name}/COPYING", text + " extra words") for n, (name, text) in enumerate(texts.items())]
+    found = {r.file_id: r.license for r in licenses.scan(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect()}
+    assert [found[n] for n in range(1, 7)] == ["BSD-3-Clause", "BSD-3-Clause", "BSD-3-Clause", "GPL-2.0", "BSD-3-Clause", "proprietary"]
+    assert [found[10 + n] for n in range(len(texts))] == list(texts)
+
+
+def test_an_empty_tree(spark):
+    assert licenses.scan(spark.createDataFrame([], "file_id bigint, path string, text string")).collect() == []
