@@ -53,14 +53,20 @@ OTHER_TYPE = r"(?m)^(?:[-\d.]++(?:[eE][-+]?\d++)?|true|false|[\[{].*)$"
 
 
 def parse_transaction(payload: Column) -> Column:
-    """Typed struct of the 14 fields.
+    """Struct of the 14 fields as Spark's parser reads them; see ``checked_types`` for text fields.
 
     A value of the wrong JSON type becomes NULL on its own (Spark keeps the other fields),
-    broken JSON gives NULL everywhere, and extra fields are ignored.  Spark's parser would read numbers,
-    booleans and objects as text.  Payloads with a text that looks like one are looked at a second time,
-    field by field.
+    broken JSON gives NULL everywhere, and extra fields are ignored.
+    """
+    return F.from_json(payload, TRANSACTION_SCHEMA, STRICT_JSON)
+
+
+def checked_types(fields: Column, payload: Column) -> Column:
+    """Parsed fields without the numbers, booleans and objects that the parser took for text.
+
+    Payloads with a text that looks like one are looked at a second time, field by field.  ``fields`` should
+    be a column of its own, so that the payload isn't parsed again for each use.
     """
-    fields = F.from_json(payload, TRANSACTION_SCHEMA, STRICT_JSON)
     value = F.try_parse_json(payload)
     strict = F.struct(*[
         F.when(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")) == "STRING", fields[name]).alias(name)

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from risklake.functions.payload import ARRIVAL_ORDER
 from risklake.operators.transactions import (earliest_arrival, parse_card_payloads, valid_transactions,
                                              with_silver_columns)
+from risklake.session import output_path
 from risklake.sources.tables import read_table, write_table
 
 
 def first_copies(card_records: DataFrame) -> DataFrame:
-    return earliest_arrival(parse_card_payloads(card_records))
+    """Each id's earliest copy, written to the shared folder: payloads are parsed once for all later uses."""
+    path = output_path(card_records.sparkSession, "silver_arrivals")
+    earliest_arrival(parse_card_payloads(card_records)).write.parquet(path)
+    return card_records.sparkSession.read.parquet(path)
 
 
 def build_silver(card_records: DataFrame, silver_path: str, keys_path: str) -> None:
@@ -37,8 +41,8 @@ def refresh_silver(spark: SparkSession, new_records: DataFrame, silver_path: str
     arrived = first_copies(new_records)
     again = seen.join(arrived.select("transaction_id"), "transaction_id", "left_semi")
     fresh = arrived.join(again, "transaction_id", "left_anti")
-    staged = f"{keys_path}.incoming"
-    fresh.write.mode("overwrite").parquet(staged)  # cut lineage: both writes below use these rows
+    staged = output_path(spark, "silver_incoming")
+    fresh.write.parquet(staged)  # both writes below use these rows, and the second changes the keys
     fresh = spark.read.parquet(staged)
     rows = with_silver_columns(valid_transactions(fresh))
     dates = rows.select("event_date").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from risklake.functions.payload import (ARRIVAL_ORDER, CARD_TOPIC, TRANSACTION_COLUMNS,
-                                        event_date_from_text, parse_transaction,
+                                        checked_types, event_date_from_text, parse_transaction,
                                         transaction_text)
 from risklake.functions.privacy import mask_personal_fields
 from risklake.functions.risk import risk_band
@@ -26,11 +26,12 @@ def topic_records(events: DataFrame, topic: str = CARD_TOPIC) -> DataFrame:
     return events.where(F.col("topic") == topic)
 
 
-def parse_card_payloads(records: DataFrame) -> DataFrame:
-    """Arrival columns plus the 14 typed transaction fields of each record."""
-    return (records
-            .select(*ARRIVAL_ORDER, parse_transaction(F.col("event_payload")).alias("p"))
-            .select(*ARRIVAL_ORDER, *[F.col(f"p.{c}").alias(c) for c in TRANSACTION_COLUMNS]))
+def parse_card_payloads(records: DataFrame, *others: str) -> DataFrame:
+    """Arrival columns, any ``others``, and the 14 typed transaction fields of each record."""
+    kept = (*ARRIVAL_ORDER, *others)
+    return (records.select(*{*kept, "event_payload"}, parse_transaction(F.col("event_payload")).alias("p"))
+            .select(*kept, checked_types(F.col("p"), F.col("event_payload")).alias("p"))
+            .select(*kept, *[F.col(f"p.{c}").alias(c) for c in TRANSACTION_COLUMNS]))
 
 
 def card_payload_text(records: DataFrame) -> DataFrame:

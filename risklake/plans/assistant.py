@@ -13,7 +13,7 @@ from risklake.operators import retrieval as T
 from risklake.operators.marts import PIPELINE_SLA_PERCENT, insert_if_absent
 from risklake.operators.quality import scorecards
 from risklake.operators.transactions import deduplicated_payload_text
-from risklake.plans.common import card_records, silver, table
+from risklake.plans.common import card_records, stored_silver, table
 from risklake.plans.governance import chat_requests
 from risklake.plans.marts import executive_risk_mart
 from risklake.session import output_path, read_input
@@ -99,18 +99,16 @@ def metric_documents(silver: DataFrame, card: DataFrame, alerts: DataFrame, merc
     kpi = K.executive_kpis_7d(silver, alerts, empty_cb, merchants, as_of)
     quality = scorecards(deduplicated_payload_text(card), ["event_date"]).where(
         K.in_current(F.col("event_date"), as_of)).agg(F.min("score").alias("q"))
-    fraud = kpi.select(
-        F.lit("gold.fraud_daily_kpis").alias("doc_id"), F.lit("gold.fraud_daily_kpis").alias("dataset"),
-        F.concat(F.lit("Confirmed fraud in the past week: "),
-                 F.coalesce(F.col("confirmed_fraud_rate_bps").cast("string"), F.lit("n/a")),
-                 F.lit(" per 10,000 transactions; prevented fraud loss in USD: "), F.format_number("fraud_loss_avoided_7d", 2),
-                 F.lit("; active merchants with a high risk tier: "), F.col("high_risk_merchants").cast("string"),
-                 F.lit(".")).alias("text"), F.lit(1).alias("seq"))
-    volume = kpi.select(
-        F.lit("gold.transaction_volume_kpis").alias("doc_id"), F.lit("gold.transaction_volume_kpis").alias("dataset"),
-        F.concat(F.lit("Card transaction volume in the past week: "),
-                 F.format_number("transaction_volume_7d", 0), F.lit(" transactions, with a total amount in USD of "),
-                 F.format_number("transaction_amount_7d", 2), F.lit(".")).alias("text"), F.lit(2).alias("seq"))
+    fraud = F.concat(F.lit("Confirmed fraud in the past week: "),
+                     F.coalesce(F.col("confirmed_fraud_rate_bps").cast("string"), F.lit("n/a")),
+                     F.lit(" per 10,000 transactions; prevented fraud loss in USD: "), F.format_number("fraud_loss_avoided_7d", 2),
+                     F.lit("; active merchants with a high risk tier: "), F.col("high_risk_merchants").cast("string"), F.lit("."))
+    volume = F.concat(F.lit("Card transaction volume in the past week: "),
+                      F.format_number("transaction_volume_7d", 0), F.lit(" transactions, with a total amount in USD of "),
+                      F.format_number("transaction_amount_7d", 2), F.lit("."))
+    facts = kpi.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("doc_id"), F.lit(name).alias("dataset"), text.alias("text"), F.lit(seq).alias("seq"))
+        for seq, name, text in ((1, "gold.fraud_daily_kpis", fraud), (2, "gold.transaction_volume_kpis", volume))])))
     qual = quality.select(
         F.lit("gold.data_quality_scorecards").alias("doc_id"), F.lit("gold.data_quality_scorecards").alias("dataset"),
         F.concat(F.lit("Lowest daily data quality score in the past week: "), F.coalesce(F.col("q").cast("string"), F.lit("n/a")),
@@ -123,15 +121,15 @@ def metric_documents(silver: DataFrame, card: DataFrame, alerts: DataFrame, merc
                  F.col("risk_score").cast("string"), F.lit(", weekly change in volume "),
                  F.coalesce(F.col("volume_delta_pct").cast("string"), F.lit("n/a")), F.lit("%.")).alias("text"),
         (F.lit(3) + F.col("rank")).alias("seq"))
-    return fraud.unionByName(volume).unionByName(qual).unionByName(cats).withColumn("seq", F.col("seq").cast("long"))
+    return facts.unionByName(qual).unionByName(cats).withColumn("seq", F.col("seq").cast("long"))
 
 
 def _corpus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The metric corpus, stored because the search reads it several times.
 
-    Both uses of Silver sit in one plan, so Spark reuses their deduplication exchange.
+    Silver is stored first, as the KPIs read it several times.
     """
-    docs = metric_documents(silver(spark, source_dir), card_records(spark, source_dir),
+    docs = metric_documents(stored_silver(spark, source_dir), card_records(spark, source_dir),
                             table(spark, source_dir, "fraud_alerts"), table(spark, source_dir, "merchants"))
     path = output_path(spark, "metric_context_docs")
     write_table(docs, path)

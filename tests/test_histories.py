@@ -8,12 +8,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from risklake.functions.payload import TRANSACTION_COLUMNS, parse_transaction
+from risklake.functions.payload import TRANSACTION_COLUMNS
 from risklake.operators.histories import merchant_tiers, periods
 from risklake.operators.loans import roll_rates
 from risklake.operators.quarantine import with_reject_reason
 from risklake.operators.restatement import compared, weekly_versions
-from risklake.operators.transactions import silver_transactions
+from risklake.operators.transactions import parse_card_payloads, silver_transactions
 
 RECORDS = "topic string, kafka_partition int, kafka_offset bigint, event_key string, event_payload string, timestamp timestamp"
 
@@ -31,7 +31,7 @@ def card(**fields):
 def test_text_fields_take_strings_only(spark):
     payloads = [card(transaction_id=123), card(customer_id={"a": "b"}), card(region=True, currency=[1]), card(channel=None), card(region='x": 1'),
                 card(amount="1.5"), '{"transaction_id": "t", "customer_id"  :\n 7}']
-    rows = records(spark, payloads).orderBy("kafka_offset").select(parse_transaction(F.col("event_payload")).alias("p")).select("p.*").collect()
+    rows = parse_card_payloads(records(spark, payloads)).orderBy("kafka_offset").select(*TRANSACTION_COLUMNS).collect()
     assert [r.transaction_id for r in rows] == [None, "t", "t", "t", "t", "t", "t"]
     assert [r.customer_id for r in rows] == ["c", None, "c", "c", "c", "c", None]
     assert [(r.region, r.currency, r.channel) for r in rows[2:5]] == [(None,) * 3, (None,) * 3, ('x": 1', None, None)]
