@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from risklake.operators.asof import monthly_balances, risk_features
 from risklake.operators.outcomes import case_outcomes, chargeback_ratios
 from risklake.operators.purchase_points import common_purchase_points
 from risklake.operators.reach import daily_summaries, merged_summaries, reach, trailing_periods
@@ -113,3 +114,21 @@ def test_outcomes_and_chargebacks_count_each_case_once(spark):
     merchants = spark.createDataFrame([("m1", "low"), ("m1", "low")], "merchant_id string, onboarding_risk_tier string")
     found = {r.merchant_id: tuple(r)[1:] for r in chargeback_ratios(chargebacks, silver, merchants, "2026-06-30").collect()}
     assert found == {"m1": ("low", 2, 2, 10000.0, {"fraud": 2}), "m2": (None, 0, 1, None, {"quality": 1})}
+
+
+def test_only_earlier_facts_reach_a_transaction(spark):
+    def dated(rows, schema, *columns):
+        return spark.createDataFrame(rows, schema).withColumns({c: F.col(c).cast("date" if c != "event_ts" else "timestamp") for c in columns})
+
+    silver = dated([("t1", "a", "c", "2026-03-10"), ("t2", "a", "c", "2026-03-11"), ("t3", "a", "c", None), ("t4", None, "x", "2026-03-10")],
+                   "transaction_id string, account_id string, customer_id string, event_date string", "event_date")
+    balances = dated([("b1", "a", "2026-03-01", 5), ("b2", "a", "2026-03-10", 6), ("b3", "a", "2026-03-10", None)],
+                     "balance_id string, account_id string, snapshot_date string, ledger_balance int", "snapshot_date")
+    scores = dated([("r1", "c", "2026-03-09", 40), ("r2", "c", "2026-03-10", None)],
+                   "risk_score_id string, customer_id string, snapshot_date string, fraud_risk_score int", "snapshot_date")
+    disputes = dated([("k1", "c", "2026-03-09 23:59:59"), ("k1", "c", "2026-03-09 23:59:59"), ("k2", "c", "2026-03-10 00:00:00")],
+                     "chargeback_id string, customer_id string, event_ts string", "event_ts")
+    found = {r.transaction_id: tuple(r)[2:] for r in risk_features(silver, balances, scores, disputes).collect()}
+    assert found == {"t1": (5, 9, 40, 1, 1), "t2": (None, 1, 40, 2, 2), "t3": (None,) * 5, "t4": (None, None, None, None, 0)}
+    months = {str(r.month): tuple(r)[2:] for r in monthly_balances(balances, "2026-04-02").collect()}
+    assert months == {"2026-03-01": (31, pytest.approx((9 * 5 + 22 * 6) / 31), 5), "2026-04-01": (2, 6.0, 6)}
