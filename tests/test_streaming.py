@@ -6,12 +6,14 @@ import datetime as dt
 import glob
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from risklake.operators.fraud import fraud_features
 from risklake.operators.gold import gold_fraud_kpis
 from risklake.operators.transactions import silver_transactions
+from risklake.plans import streams
 from risklake.sources.tables import retire_partitions
 from risklake.streaming import compaction
 from risklake.streaming.features import start_feature_table
@@ -150,3 +152,9 @@ def test_expired_partitions_leave_the_table_and_others_stay(spark, scratch):
     assert retire_partitions(spark, f"{scratch}/table", "day", dt.date(2026, 1, 1)) == ["day=2024-01-01"]
     assert retire_partitions(spark, f"{scratch}/table", "day", dt.date(2026, 1, 1)) == []
     assert sorted(r.n for r in spark.read.parquet(f"{scratch}/table").collect()) == [2, 3] and all(map(glob.glob, kept))
+
+
+@pytest.mark.parametrize("job, rows", [("bronze_stream_landing", 7)])
+def test_event_table_in_several_files_is_streamed(spark, scratch, job, rows):
+    _records(spark).repartition(3).write.parquet(f"{scratch}/card_events.parquet")
+    assert getattr(streams, job)(spark, scratch).count() == rows
