@@ -154,7 +154,8 @@ def test_expired_partitions_leave_the_table_and_others_stay(spark, scratch):
     assert sorted(r.n for r in spark.read.parquet(f"{scratch}/table").collect()) == [2, 3] and all(map(glob.glob, kept))
 
 
-@pytest.mark.parametrize("job, rows", [("bronze_stream_landing", 7), ("multi_topic_landing", 8), ("streaming_fraud_kpis", 2)])
+@pytest.mark.parametrize("job, rows", [
+    ("bronze_stream_landing", 7), ("multi_topic_landing", 8), ("streaming_silver_transactions", 3), ("streaming_fraud_kpis", 2)])
 def test_event_table_in_several_files_is_streamed(spark, scratch, job, rows):
     _records(spark).repartition(3).write.parquet(f"{scratch}/card_events.parquet")
     assert getattr(streams, job)(spark, scratch).count() == rows
