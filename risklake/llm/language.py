@@ -1,8 +1,8 @@
 """Language identification with character language models.
 
 Each language gets an interpolated Kneser-Ney model over runs of ``ORDER`` characters.  Spark counts
-the runs of all training texts; the counts that the models keep are bounded by ``max_ngrams``, so the
-finished model is small enough to send to every task.  It is held as sorted arrays of run hashes with
+the runs of all training texts, and the model keeps every distinct one, so it grows with the variety of
+the texts and not with their number.  It is sent to every task as sorted arrays of run hashes with
 one log-probability for each language beside every hash.  A text gets the language whose model needs
 the fewest nats per character.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from risklake.llm.characters import fold
@@ -42,10 +42,10 @@ def runs(text: str | None) -> Iterator[np.ndarray]:
         yield key
 
 
-def count_runs(docs: DataFrame, text: str, lang: str, max_ngrams: int) -> DataFrame:
-    """``lang``, ``ngram``, ``n``: the most frequent runs of each language, ``max_ngrams`` in all.
+def count_runs(docs: DataFrame, text: str, lang: str) -> DataFrame:
+    """``lang``, ``ngram``, ``n``: how often each language has each of its runs.
 
-    Every text is counted.  Tasks count their own batches first, so only distinct runs are shuffled.
+    Tasks count their own batches first, so only distinct runs are shuffled.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,11 +65,8 @@ def count_runs(docs: DataFrame, text: str, lang: str, max_ngrams: int) -> DataFr
                     texts, size = {}, 0
 
     known = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
-    counted = (known.mapInArrow(count, "lang string, ngram bigint, n bigint")
-               .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
-    share = max_ngrams // max(1, known.select("lang").distinct().count())
-    return counted.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= share).drop("rank")
+    return (known.mapInArrow(count, "lang string, ngram bigint, n bigint")
+            .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
 
 
 @dataclass
@@ -169,13 +166,12 @@ def build_model(langs: list[str], lang_of: np.ndarray, keys: np.ndarray, n: np.n
                          own + 0.75 * np.maximum(other - own, 0), 3 * deviation)
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_ngrams: int = 400_000) -> LanguageModel:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn one model for each language from all rows that have both a text and a language.
 
-    ``max_ngrams`` bounds the model, and with it what the driver and each task hold: 400,000 runs in
-    four languages take about 10 MB.  Rarer runs are scored by their shorter endings.
+    The distinct runs of all languages have to fit in the memory of the driver and of each task.
     """
-    table = count_runs(docs, text, lang, max_ngrams).toPandas()
+    table = count_runs(docs, text, lang).toPandas()
     langs = sorted(table["lang"].unique())
     codes = np.searchsorted(np.array(langs, dtype=object), table["lang"].to_numpy()) if langs else np.zeros(0, int)
     return build_model(langs, codes, table["ngram"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(float))

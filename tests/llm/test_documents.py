@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +152,11 @@ def test_quality_of_held_out_documents(spark, sf001, docs):
 def test_quality_without_labels(spark, docs):
     model = quality.train(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int"))
     assert docs.select(quality.quality_score(docs, model).alias("s")).where("s is not null").count() == 0
+
+
+def test_languages_keep_all_their_runs(spark):
+    # made-up texts of random letters from a large alphabet, so that nearly every run is a new one
+    letters = np.random.default_rng(1).integers(0x4E00, 0x9000, (2, 300_000))
+    texts = ["".join(map(chr, row)) for row in letters]
+    model = language.train(spark.createDataFrame([(texts[0], "a"), (texts[1], "b")], "text string, lang string"))
+    assert len(model.grams[-1]) == len(np.unique(np.concatenate([keys for text in texts for keys in language.runs(text)])))
