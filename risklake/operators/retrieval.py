@@ -5,7 +5,8 @@ scores come from an equi-join of query and document postings on the token, so on
 that share a token are ever formed.  There is no inverse document frequency: a score is the
 cosine of raw term counts.
 
-Documents are hash-partitioned by id once, before tokenising.  Counting tokens per document,
+Documents are hash-partitioned by id once, before tokenising, into parts of about ``PART_CHARS``
+characters, so that a task's memory doesn't grow with the table.  Counting tokens per document,
 the norms and the per-pair sums all group by keys that start with the document id, so none of
 them shuffles again.  Spark broadcasts the query postings when their measured size allows; beyond
 that it splits the partitions of words that most documents hold.
@@ -22,6 +23,8 @@ from pyspark.sql import types as T
 
 from risklake.functions.text import tokens
 
+#: Characters of text that one task counts and scores.
+PART_CHARS = 4_000_000
 _POSTINGS = "doc_id {id_type}, token string, tf bigint, batch string"
 
 
@@ -31,7 +34,9 @@ def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The documents are clustered by id first, so the count per (id, token) needs no second
     shuffle of the (larger) token stream.
     """
-    by_id = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text")).repartition("doc_id")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    chars = rows.agg(F.sum(F.length("_text"))).first()[0] or 0
+    by_id = rows.repartition(chars // PART_CHARS + 1, "doc_id")
     return (by_id.select("doc_id", F.explode(tokens(F.col("_text"))).alias("token"))
                  .groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf")))
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from risklake.operators import retrieval
 from risklake.operators.assistant import governed_answers
 from risklake.operators.reports import check_numbers
 from risklake.operators.retrieval import add_to_index, cosine_scores, load_index, save_index, term_counts, top_k
@@ -38,6 +39,12 @@ def test_cosine_and_top_k_match_brute_force(spark):
             [(d, i + 1) for i, (_, d) in enumerate(ranked)]
 
 
+def test_tasks_get_a_bounded_share_of_the_text(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "PART_CHARS", 100)
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("some words of some length").alias("text"))
+    assert term_counts(docs).select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_index_round_trip_and_missing_index(spark, scratch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     save_index(docs, f"{scratch}/idx")
