@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from risklake.sources.tables import write_table
-
 # Name Spark gives the partition of a NULL value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,11 +18,13 @@ def land_files(spark: SparkSession, files_path: str, bronze_path: str,
     """Land a batch of files unchanged in Bronze, one partition per source file name.
 
     Dynamic partition overwrite replaces only the partitions of the files in this batch, so
-    landing a file again replaces its earlier copy and other files keep their rows.
+    landing a file again replaces its earlier copy and other files keep their rows.  A task reads
+    whole files or a large part of one, so rows are written where they are read, without a shuffle.
     """
     rows = (spark.read.format(fmt).schema(schema).load(files_path)
             .withColumn("source_file", F.col("_metadata.file_name")))
-    write_table(rows, bronze_path, ["source_file"], mode="overwrite", dynamic=True)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(bronze_path))
     return spark.read.schema(rows.schema).parquet(bronze_path)  # else a name like 2026-01-01 reads as a date
 
 

@@ -55,6 +55,15 @@ def test_envelopes_parse_back(spark):
     assert '"customer_id"' not in env.first().value  # nulls omitted
 
 
+def test_batch_landing_does_not_shuffle(spark, scratch):
+    spark.range(20).selectExpr("'k' event_key", "'p' event_payload").repartition(2).write.json(f"{scratch}/files")
+    spark.sparkContext.setJobGroup(scratch, "landing")
+    land_files(spark, f"{scratch}/files", f"{scratch}/bronze")
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(scratch)} == {1}
+
+
 def test_batch_landing_replaces_relanded_file(spark, scratch):
     schema = "event_key string, event_payload string"
     spark.createDataFrame([("k1", "p1"), ("k2", "p2")], schema).coalesce(1).write.json(f"{scratch}/s1/a")
