@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -13,7 +14,10 @@ from risklake.operators.outcomes import case_outcomes, chargeback_ratios
 from risklake.operators.purchase_points import common_purchase_points
 from risklake.operators.reach import daily_summaries, merged_summaries, reach, trailing_periods
 from risklake.operators.thresholds import threshold_curve
-from risklake.operators.velocity import velocity_features
+from risklake.operators.velocity import VELOCITY_COLUMNS, velocity_features
+from risklake.plans.features import transaction_velocity_features
+from risklake.session import shared_dir
+from risklake.streaming.sources import RECORD_SCHEMA
 
 START = datetime(2026, 3, 1)
 SILVER = "transaction_id string, customer_id string, merchant_id string, event_ts string, amount double, event_date date"
@@ -132,3 +136,11 @@ def test_only_earlier_facts_reach_a_transaction(spark):
     assert found == {"t1": (5, 9, 40, 1, 1), "t2": (None, 1, 40, 2, 2), "t3": (None,) * 5, "t4": (None, None, None, None, 0)}
     months = {str(r.month): tuple(r)[2:] for r in monthly_balances(balances, "2026-04-02").collect()}
     assert months == {"2026-03-01": (31, pytest.approx((9 * 5 + 22 * 6) / 31), 5), "2026-04-01": (2, 6.0, 6)}
+
+
+def test_velocity_stores_only_the_columns_that_it_needs(spark, scratch):
+    # a made-up card payment
+    payload = json.dumps({"transaction_id": "t1", "customer_id": "c1", "amount": 5.0, "event_ts": "2026-03-01T10:00:00Z"})
+    spark.createDataFrame([("card.transactions.raw", 0, 0, "t1", payload, START)], RECORD_SCHEMA).write.parquet(f"{scratch}/card_events.parquet")
+    assert [r.transactions_24h for r in transaction_velocity_features(spark, scratch).collect()] == [0]
+    assert spark.read.parquet(f"{shared_dir(spark)}/risklake/velocity_transactions/*").columns == list(VELOCITY_COLUMNS)
