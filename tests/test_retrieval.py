@@ -45,6 +45,14 @@ def test_tasks_get_a_bounded_share_of_the_text(spark, monkeypatch):
     assert term_counts(docs).select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_scores_do_not_depend_on_the_parts(spark, monkeypatch):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    qs = spark.createDataFrame(QUERIES, "doc_id long, text string")
+    whole = cosine_scores(term_counts(qs), term_counts(docs)).collect()
+    monkeypatch.setattr(retrieval, "PART_CHARS", 10)
+    assert sorted(cosine_scores(term_counts(qs), term_counts(docs)).collect()) == sorted(whole)
+
+
 def test_index_round_trip_and_missing_index(spark, scratch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     save_index(docs, f"{scratch}/idx")
