@@ -53,6 +53,12 @@ def test_scores_do_not_depend_on_the_parts(spark, monkeypatch):
     assert sorted(cosine_scores(term_counts(qs), term_counts(docs)).collect()) == sorted(whole)
 
 
+def test_a_repeated_document_is_counted_once_over_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "PART_CHARS", 10)
+    docs = spark.createDataFrame([(1, "a few words")] * 20 + [(2, "a")], "doc_id long, text string").repartition(4)
+    assert sorted(map(tuple, term_counts(docs).collect())) == [(1, "a", 20), (1, "few", 20), (1, "words", 20), (2, "a", 1)]
+
+
 def test_index_round_trip_and_missing_index(spark, scratch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     save_index(docs, f"{scratch}/idx")
