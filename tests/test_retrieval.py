@@ -59,6 +59,12 @@ def test_a_repeated_document_is_counted_once_over_all_parts(spark, monkeypatch):
     assert sorted(map(tuple, term_counts(docs).collect())) == [(1, "a", 20), (1, "few", 20), (1, "words", 20), (2, "a", 1)]
 
 
+def test_index_is_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(retrieval, "PART_CHARS", 100)
+    save_index(spark.range(50).select(F.col("id").alias("doc_id"), F.lit("some words of some length").alias("text")), f"{scratch}/idx")
+    assert spark.read.parquet(f"{scratch}/idx/postings").select("_metadata.file_path").distinct().count() > 5
+
+
 def test_index_round_trip_and_missing_index(spark, scratch):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     save_index(docs, f"{scratch}/idx")
